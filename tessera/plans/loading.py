@@ -220,3 +220,74 @@ def validate_ticket_batch(spark: SparkSession, landing_dir: str, now: dt.datetim
     write = counts.agg(F.lit("tickets").alias("table_name"), F.lit("write").alias("rule"),
                        F.when(F.max("n_violations") > 0, 1).otherwise(0).cast("long").alias("n_violations"))
     return counts.unionByName(write)
+
+
+def monthly_cutoffs(tickets: DataFrame) -> list[dt.datetime]:
+    """Month starts after the first arrival, through the month after the last one."""
+    bounds = tickets.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+    if bounds["lo"] is None:
+        return []
+    out, y, m = [], bounds["lo"].year, bounds["lo"].month
+    while True:
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+        cut = dt.datetime(y, m, 1)
+        out.append(cut)
+        if cut > bounds["hi"]:
+            return out
+
+
+def incremental_ticket_load(spark: SparkSession, landing_dir: str, now: dt.datetime = defaults.NOW,
+                            cutoffs: list[dt.datetime] | None = None, store: TableStore | None = None,
+                            stop_after: int | None = None) -> DataFrame:
+    """Load tickets in runs by arrival time, continuing ids and skipping seen sales.
+
+    Each run takes the rows received after the last committed cutoff and at or before its
+    own. A sale is decided by its earliest received row; rows of a ticket_ref already
+    loaded or quarantined are ignored. Passing sales get the next ids in (received_at,
+    ticket_ref) order; failing ones go to ``ticket_quarantine`` with their rule names. The
+    loaded rows, quarantine and cutoff are published in one commit, so a run that stops
+    part-way leaves nothing, and calling again resumes after the last committed cutoff.
+    ``stop_after`` ends the call after that many runs (the rest resume on the next call).
+    Returns the loaded tickets.
+    """
+    store = store or TableStore.fresh(spark, "incremental-tickets")
+    gallery = Gallery(spark, landing_dir, now)
+    landing = gallery.landing("tickets")
+    cutoffs = sorted(cutoffs) if cutoffs is not None else monthly_cutoffs(landing)
+    target_schema = gallery.rows("tickets").schema
+    quarantine_schema = "ticket_ref bigint, received_at timestamp_ntz, rules array<string>"
+    done = 0
+    for cut in cutoffs:
+        last = store.meta("ticket_cutoff")
+        last_ts = dt.datetime.fromisoformat(last) if last else None
+        if last_ts is not None and cut <= last_ts:
+            continue
+        if stop_after is not None and done >= stop_after:
+            break
+        loaded = store.read_or_empty("tickets", target_schema)
+        quarantine = store.read_or_empty("ticket_quarantine", spark.createDataFrame([], quarantine_schema).schema)
+        window = landing.where(F.col("received_at") <= F.lit(cut).cast("timestamp_ntz"))
+        if last_ts is not None:
+            window = window.where(F.col("received_at") > F.lit(last_ts).cast("timestamp_ntz"))
+        seen = loaded.select("ticket_ref").unionByName(quarantine.select("ticket_ref"))
+        fresh = deciding_ticket_rows(window).join(seen, "ticket_ref", "left_anti")
+        checked = resolve_tickets(fresh, gallery.rows("visitors"), gallery.rows("ticket_types"),
+                                  gallery.rows("exhibitions")).withColumn("rules", broken_rules(ticket_rules()))
+        checked = checked.persist()
+        start = loaded.agg(F.coalesce(F.max("ticket_id"), F.lit(0)) + 1).first()[0]
+        good = checked.where(F.size("rules") == 0)
+        ided = ticket_output(assign_dense_ids(good, ["received_at", "ticket_ref"], "ticket_id", start), now)
+        bad = checked.where(F.size("rules") > 0).select("ticket_ref", "received_at", "rules")
+        store.commit({"tickets": loaded.unionByName(ided.select(*TARGET_COLUMNS["tickets"])),
+                      "ticket_quarantine": quarantine.unionByName(bad)},
+                     meta={"ticket_cutoff": cut.isoformat()})
+        checked.unpersist()
+        done += 1
+    return store.read_or_empty("tickets", target_schema)
+
+
+def gallery_load_report(spark: SparkSession, landing_dir: str, now: dt.datetime = defaults.NOW) -> DataFrame:
+    """Every rule count of every gallery table prepared from one landing folder: what a
+    reload would refuse, and why, before anything is written."""
+    gallery = Gallery(spark, landing_dir, now)
+    return reduce(DataFrame.unionByName, [gallery.prepared(t).violations for t in LOAD_ORDER])
