@@ -278,9 +278,9 @@ def incremental_ticket_load(spark: SparkSession, landing_dir: str, now: dt.datet
         good = checked.where(F.size("rules") == 0)
         ided = ticket_output(assign_dense_ids(good, ["received_at", "ticket_ref"], "ticket_id", start), now)
         bad = checked.where(F.size("rules") > 0).select("ticket_ref", "received_at", "rules")
-        store.commit({"tickets": loaded.unionByName(ided.select(*TARGET_COLUMNS["tickets"])),
-                      "ticket_quarantine": quarantine.unionByName(bad)},
-                     meta={"ticket_cutoff": cut.isoformat()})
+        # Only the run's new rows are written; earlier runs' files stay part of the tables.
+        store.commit({"tickets": ided.select(*TARGET_COLUMNS["tickets"]), "ticket_quarantine": bad},
+                     meta={"ticket_cutoff": cut.isoformat()}, append=("tickets", "ticket_quarantine"))
         checked.unpersist()
         done += 1
     return store.read_or_empty("tickets", target_schema)

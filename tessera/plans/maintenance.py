@@ -170,7 +170,7 @@ def archive_expired_tickets(spark: SparkSession, landing_dir: str, as_of: dt.dat
     archive = store.read_or_empty("ticket_archive", expired.schema)
     new_rows = expired.join(archive.select("ticket_id"), "ticket_id", "left_anti").select(*expired.columns)
     kept = purge_expired(live, exhibitions, "exhibition_id", "end_date", as_of)
-    store.commit({"ticket_archive": archive.unionByName(new_rows), "tickets": kept})
+    store.commit({"ticket_archive": new_rows, "tickets": kept}, append=("ticket_archive",))
     return store.read("ticket_archive")
 
 
