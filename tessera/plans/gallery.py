@@ -291,6 +291,8 @@ def deciding_ticket_rows(tickets: DataFrame) -> DataFrame:
 
 def ticket_output(resolved: DataFrame, now: dt.datetime) -> DataFrame:
     """Target columns of resolved ticket rows; a missing purchase time takes ``now``."""
+    # purchase_ts is sent as NULL when the box office had no clock reading: the load's
+    # clock applies, as the column's default would for an omitted value.
     return resolved.withColumns({
         "purchase_date": F.coalesce(F.col("purchase_ts"), F.lit(now).cast("timestamp_ntz")),
         "visit_date": F.col("_visit"),

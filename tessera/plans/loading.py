@@ -100,7 +100,7 @@ def full_reload_gallery(spark: SparkSession, landing_dir: str, now: dt.datetime
     store = store or TableStore.fresh(spark, "full-reload")
     gallery = Gallery(spark, landing_dir, now)
     schemas = {t: gallery.rows(t).schema for t in LOAD_ORDER}
-    store.commit({t: spark.createDataFrame([], schemas[t]) for t in LOAD_ORDER},
+    store.commit({t: schemas[t] for t in LOAD_ORDER},
                  meta={"next_id": {t: 1 for t in ID_COLUMNS}})
     written: dict[str, bool] = {}
     report = []
@@ -128,7 +128,7 @@ def truncate_artworks_cascade(spark: SparkSession, landing_dir: str, store: Tabl
     state = {t: gallery.rows(t) for t in LOAD_ORDER}
     store.commit(state)
     emptied = truncate_cascade("artworks", PARENTS)
-    store.commit({t: spark.createDataFrame([], state[t].schema) for t in emptied})
+    store.commit({t: state[t].schema for t in emptied})
     parts = []
     for table in LOAD_ORDER:
         df = store.read(table)

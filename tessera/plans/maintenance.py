@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions import over_limit, round_to_decimal
 from tessera.operators.changes import (
-    blocked_deletes, delete_where, dry_run, expired_children, preview_update, purge_expired, update_from,
-    update_where,
+    blocked_deletes, delete_where, dry_run, expired_children, preview_update, purge_expired, unless_exists,
+    update_from, update_where,
 )
 from tessera.operators.store import TableStore
 from tessera.plans import defaults
@@ -214,7 +214,8 @@ def delete_latest_ticket_type(spark: SparkSession, landing_dir: str, store: Tabl
     _seed(store, Gallery(spark, landing_dir, defaults.NOW), ("ticket_types", "tickets"))
     types, tickets = store.read("ticket_types"), store.read("tickets")
     top = types.agg(F.max("ticket_type_id")).scalar()
-    used = tickets.where(F.col("ticket_type_id") == top).limit(1).count() > 0
-    if not used:
+    # The doomed row, only while no ticket refers to it (the foreign key restricts the delete).
+    doomed = unless_exists(types.where(F.col("ticket_type_id") == top), tickets, F.col("ticket_type_id") == top)
+    if doomed.limit(1).count() > 0:
         store.commit({"ticket_types": delete_where(types, F.col("ticket_type_id") == top)})
     return store.read("ticket_types")

@@ -92,3 +92,20 @@ def test_rule_counts_and_names(spark):
     assert counts == {"a_negative": 1, "b_null": 1}
     names = sorted(tuple(r[0]) for r in df.select(broken_rules(rules)).collect())
     assert names == [(), ("a_negative",), ("b_null",)]
+
+
+def test_fill_defaults_only_for_omitted_columns(spark):
+    from tessera.operators.changes import fill_defaults
+    df = spark.createDataFrame([(1, None)], "k int, t string")
+    got = fill_defaults(df, {"t": F.lit("now"), "u": F.lit("now")}).first()
+    assert got.t is None and got.u == "now"
+
+
+def test_existence_guards(spark):
+    from tessera.operators.changes import unless_exists, when_exists
+    df = spark.createDataFrame([(1,), (2,)], "k int")
+    guard = spark.createDataFrame([(5,)], "g int")
+    assert when_exists(df, guard, F.col("g") == 5).count() == 2
+    assert when_exists(df, guard, F.col("g") == 6).count() == 0
+    assert unless_exists(df, guard, F.col("g") == 5).count() == 0
+    assert unless_exists(df, guard.limit(0)).count() == 2

@@ -17,6 +17,14 @@ def test_store_publishes_tables_together_and_appends(spark):
     assert not store.exists("c")
 
 
+def test_store_compacts_appended_tables(spark):
+    store = TableStore(spark, TableStore.fresh(spark, "test-compact").root, max_file_sets=3)
+    for i in range(7):
+        store.commit({"t": spark.createDataFrame([(i,)], "x int")}, append=("t",))
+    assert sorted(r.x for r in store.read("t").collect()) == list(range(7))
+    assert store.file_sets("t") <= 3
+
+
 def test_loads_are_repeatable(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     first = loading.load_tickets(spark, folder).collect()
