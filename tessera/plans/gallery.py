@@ -11,6 +11,7 @@ so a rerun on the same input gives the same rows and ids whatever the partitioni
 
 from __future__ import annotations
 
+import contextvars
 import datetime as dt
 from dataclasses import dataclass
 
@@ -133,8 +134,18 @@ def _unique_rule(df: DataFrame, name: str, cols: list[str]) -> tuple[str, Column
     return name, repeated_key_rows(df, cols)
 
 
+# DataFrames persisted while a Gallery prepares tables, so that it can release them.
+_CACHED: contextvars.ContextVar[list | None] = contextvars.ContextVar("tessera_cached", default=None)
+
+
 def _persist(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Persist an intermediate that several steps read (memory, spilling to disk; a lost
+    executor's blocks are recomputed from lineage)."""
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    held = _CACHED.get()
+    if held is not None:
+        held.append(out)
+    return out
 
 
 # ---------------------------------------------------------------------------- parents
@@ -317,15 +328,28 @@ class Gallery:
         self.landing_dir = landing_dir
         self.now = now
         self._prepared: dict[str, Prepared] = {}
+        self._cached: list[DataFrame] = []
 
     def landing(self, name: str) -> DataFrame:
         return read_landing(self.spark, self.landing_dir, name)
 
     def prepared(self, name: str) -> Prepared:
         if name not in self._prepared:
-            self._prepared[name] = self._prepare(name)
+            token = _CACHED.set(self._cached)
+            try:
+                self._prepared[name] = self._prepare(name)
+            finally:
+                _CACHED.reset(token)
         return self._prepared[name]
 
+    def release(self) -> None:
+        """Unpersist every intermediate this gallery cached. Call it once the results that
+        were computed from them are written or collected."""
+        for df in self._cached:
+            df.unpersist()
+        self._cached.clear()
+        self._prepared.clear()
+
     def rows(self, name: str) -> DataFrame:
         return self.prepared(name).rows
 

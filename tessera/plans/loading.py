@@ -114,6 +114,7 @@ def full_reload_gallery(spark: SparkSession, landing_dir: str, now: dt.datetime
             store.commit({table: prepared.rows})
         written[table] = ok
         report.append((table, n_rows, int(stats["v"]), store.read(table).count() if ok else 0))
+    gallery.release()
     return spark.createDataFrame(report, "table_name string, landing_rows bigint, violations bigint, "
                                          "written_rows bigint")
 
@@ -129,6 +130,7 @@ def truncate_artworks_cascade(spark: SparkSession, landing_dir: str, store: Tabl
     store.commit(state)
     emptied = truncate_cascade("artworks", PARENTS)
     store.commit({t: state[t].schema for t in emptied})
+    gallery.release()
     parts = []
     for table in LOAD_ORDER:
         df = store.read(table)
@@ -197,6 +199,9 @@ def quarantine_bad_tickets(spark: SparkSession, landing_dir: str, now: dt.dateti
                                gallery.rows("exhibitions")).persist()
     loaded = ticket_output(assign_dense_ids(resolved, ["received_at", "ticket_ref"], "ticket_id"), now)
     store.commit({"tickets": loaded.select(*TARGET_COLUMNS["tickets"]), "ticket_quarantine": bad})
+    checked.unpersist()
+    resolved.unpersist()
+    gallery.release()
     return store.read("ticket_quarantine")
 
 
@@ -283,6 +288,7 @@ def incremental_ticket_load(spark: SparkSession, landing_dir: str, now: dt.datet
                      meta={"ticket_cutoff": cut.isoformat()}, append=("tickets", "ticket_quarantine"))
         checked.unpersist()
         done += 1
+    gallery.release()
     return store.read_or_empty("tickets", target_schema)
 
 

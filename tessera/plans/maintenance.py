@@ -30,10 +30,12 @@ def _store(spark: SparkSession, store: TableStore | None, label: str) -> TableSt
 
 
 def _seed(store: TableStore, gallery: Gallery, tables: tuple[str, ...]) -> None:
-    """Publish the prepared tables a change starts from (when the store lacks them)."""
+    """Publish the prepared tables a change starts from (when the store lacks them); the
+    change then reads only the store, so the gallery's cached intermediates are released."""
     missing = {t: gallery.rows(t) for t in tables if not store.exists(t)}
     if missing:
         store.commit(missing)
+    gallery.release()
 
 
 # ---------------------------------------------------------------------------- point updates
@@ -139,7 +141,7 @@ def purge_expired_tickets(spark: SparkSession, landing_dir: str, as_of: dt.date
                           store: TableStore | None = None) -> DataFrame:
     """Retention delete: store and return the tickets that are not expired at ``as_of``."""
     store = _store(spark, store, "purge")
-    g, tickets, exhibitions = _tickets_and_exhibitions(spark, landing_dir, defaults.NOW)
+    g = Gallery(spark, landing_dir, defaults.NOW)
     _seed(store, g, ("tickets", "exhibitions"))
     kept = purge_expired(store.read("tickets"), store.read("exhibitions"), "exhibition_id", "end_date", as_of)
     store.commit({"tickets": kept})
@@ -150,7 +152,7 @@ def dry_run_ticket_purge(spark: SparkSession, landing_dir: str, as_of: dt.date =
                          store: TableStore | None = None) -> DataFrame:
     """The purge measured without being kept: rows before, after, removed and added."""
     store = _store(spark, store, "dry-run")
-    g, _, _ = _tickets_and_exhibitions(spark, landing_dir, defaults.NOW)
+    g = Gallery(spark, landing_dir, defaults.NOW)
     _seed(store, g, ("tickets", "exhibitions"))
     before = store.read("tickets")
     after = purge_expired(before, store.read("exhibitions"), "exhibition_id", "end_date", as_of)
@@ -162,7 +164,7 @@ def archive_expired_tickets(spark: SparkSession, landing_dir: str, as_of: dt.dat
     """Copy expired tickets to ``ticket_archive`` and remove them from ``tickets`` in one
     commit (both or neither). A ticket already archived is not archived again."""
     store = _store(spark, store, "archive")
-    g, _, _ = _tickets_and_exhibitions(spark, landing_dir, defaults.NOW)
+    g = Gallery(spark, landing_dir, defaults.NOW)
     _seed(store, g, ("tickets", "exhibitions"))
     live, exhibitions = store.read("tickets"), store.read("exhibitions")
     expired = expired_children(live, exhibitions, "exhibition_id", "end_date", as_of).withColumn(
@@ -203,6 +205,7 @@ def add_ticket_type_returning(spark: SparkSession, landing_dir: str, name: str =
     inserted = ok.select("ticket_type_id", "type_name", "price").persist()
     if inserted.count() == 1:
         store.commit({"ticket_types": types.unionByName(inserted), "ticket_types_inserted": inserted})
+        inserted.unpersist()
         return store.read("ticket_types_inserted")
     return inserted.limit(0)
 

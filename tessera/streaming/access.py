@@ -26,10 +26,10 @@ def audit_log_stream(spark: SparkSession, feed_dir: str, schema: StructType, sto
         fresh = batch.dropDuplicates(["log_id"]).join(seen, "log_id", "left_anti").persist()
         control_new = fresh.where(F.col("command").isin("GRANT", "REVOKE", "CREATE TABLE"))
         control = st.read_or_empty("audit_control", batch.schema).unionByName(control_new)
-        labels = label_statements(fresh.where(F.col("command").isin(*DATA_COMMANDS)),
-                                  Entitlements(control)).select(*LABEL_COLUMNS)
+        ent = Entitlements(control)
+        labels = label_statements(fresh.where(F.col("command").isin(*DATA_COMMANDS)), ent).select(*LABEL_COLUMNS)
         tables = {"audit_labels": labels, "audit_control": control_new, "audit_seen_ids": fresh.select("log_id")}
-        return tables, tuple(tables), {}
+        return tables, tuple(tables), {}, [fresh, ent.control]
 
     run_exactly_once(file_stream(spark, feed_dir, schema, files_per_batch), store, "audit", checkpoint, handle)
     return store.read("audit_labels")

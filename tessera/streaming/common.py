@@ -23,12 +23,13 @@ def file_stream(spark: SparkSession, source_dir: str, schema: StructType, files_
 
 
 def run_exactly_once(stream: DataFrame, store: TableStore, name: str, checkpoint: str,
-                     handle: Callable[[DataFrame, TableStore], tuple[dict, tuple[str, ...], dict]],
+                     handle: Callable[[DataFrame, TableStore], tuple[dict, tuple[str, ...], dict, list]],
                      available_now: bool = True):
     """Run ``stream`` through ``handle`` once per micro-batch.
 
-    ``handle(batch, store)`` returns (tables, append, meta) to publish; they are committed
-    together with the batch id under ``<name>_batch``.
+    ``handle(batch, store)`` returns (tables, append, meta, cached): the tables to publish,
+    committed together with the batch id under ``<name>_batch``, and the DataFrames it
+    persisted, released once the commit is written.
     """
     key = f"{name}_batch"
 
@@ -37,10 +38,13 @@ def run_exactly_once(stream: DataFrame, store: TableStore, name: str, checkpoint
         if done is not None and batch_id <= done:
             return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        cached: list[DataFrame] = []
         try:
-            tables, append, meta = handle(batch, store)
+            tables, append, meta, cached = handle(batch, store)
             store.commit(tables, meta={**meta, key: batch_id}, append=append)
         finally:
+            for df in cached:
+                df.unpersist()
             batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)

@@ -46,7 +46,7 @@ def ingest_ticket_stream(spark: SparkSession, feed_dir: str, schema: StructType,
         bad = checked.where(F.size("rules") > 0).select("ticket_ref", "received_at", "rules")
         tables = {"stream_tickets": good, "stream_quarantine": bad,
                   "stream_seen_refs": checked.select("ticket_ref")}
-        return tables, tuple(tables), {}
+        return tables, tuple(tables), {}, [checked]
 
     run_exactly_once(file_stream(spark, feed_dir, schema, files_per_batch), store, "ingest", checkpoint, handle)
     return store.read("stream_tickets")
@@ -74,7 +74,7 @@ def stream_revenue(spark: SparkSession, feed_dir: str, schema: StructType, ticke
             F.sum("n_sales").cast("long").alias("n_sales"), F.sum("n_unpriced").cast("long").alias("n_unpriced"),
             F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
         return ({"revenue_totals": merged, "revenue_seen_refs": fresh.select("ticket_ref")},
-                ("revenue_seen_refs",), {})
+                ("revenue_seen_refs",), {}, [fresh])
 
     run_exactly_once(file_stream(spark, feed_dir, schema, files_per_batch), store, "revenue", checkpoint, handle)
     return store.read_or_empty("revenue_totals", spark.createDataFrame([], totals_schema).schema)
@@ -127,7 +127,7 @@ def stream_visits(spark: SparkSession, feed_dir: str, schema: StructType, store:
         top = max([x for x in (carried_ts, new_max) if x is not None], default=None)
         meta = {"visits_max_purchase_ts": top.isoformat()} if top is not None else {}
         return ({"visit_counts": merged, "visits_seen_refs": fresh.select("ticket_ref")},
-                ("visits_seen_refs",), meta)
+                ("visits_seen_refs",), meta, [fresh])
 
     run_exactly_once(file_stream(spark, feed_dir, schema, files_per_batch), store, "visits", checkpoint, handle)
     return store.read_or_empty("visit_counts", spark.createDataFrame([], counts_schema).schema)
