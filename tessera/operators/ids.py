@@ -64,23 +64,18 @@ def _bucket_expr(keys: list[Column], bounds: list[tuple]) -> Column:
     return build(0, len(bounds))
 
 
-def assign_dense_ids(df: DataFrame, order: Sequence[str], id_col: str, start: int | Column = 1,
-                     rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``id_col`` = ``start`` .. ``start + n - 1`` in ascending ``order`` (NULLs first).
+def range_buckets(df: DataFrame, order: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET
+                  ) -> tuple[DataFrame, int]:
+    """Add ``_bucket``: consecutive ranges of ``order`` (ascending, NULLs first) holding
+    about ``rows_per_bucket`` rows each, from boundaries sampled on the whole key.
 
-    ``order`` should be a total order of the rows (unique); ties get an arbitrary but gapless
-    numbering. ``start`` may be a Column such as ``max(id) + 1`` read from stored data.
+    Rows with equal keys share a bucket. Returns the DataFrame and the number of buckets
+    (1 when the input is small enough for one task).
     """
     order = list(order)
-    if id_col in df.columns:
-        raise ValueError(f"rows already carry {id_col}; generated keys cannot be supplied")
     n = df.count()
-    start_col = start if isinstance(start, Column) else F.lit(int(start))
-    order_cols = [F.col(c).asc_nulls_first() for c in order]
     if n <= rows_per_bucket:
-        w = Window.partitionBy(F.lit(0)).orderBy(*order_cols)
-        return df.withColumn(id_col, (F.row_number().over(w) - 1 + start_col).cast("long"))
-
+        return df.withColumn("_bucket", F.lit(0)), 1
     n_buckets = min(MAX_BUCKETS, math.ceil(n / rows_per_bucket))
     keys = [k for c in order for k in _sortable(df, c)]
     key_names = [f"_k{i}" for i in range(len(keys))]
@@ -95,15 +90,37 @@ def assign_dense_ids(df: DataFrame, order: Sequence[str], id_col: str, start: in
     bounds = [tuple(r[nm] for nm in key_names)
               for r in ranked.where((F.col("_r") % step == 0) & (F.col("_r") < m)).orderBy("_r").collect()]
     bounds = sorted(set(bounds))
-    bucketed = df.withColumn("_bucket", _bucket_expr(keys, bounds))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.sum("_n").over(Window.partitionBy(F.lit(0)).orderBy("_bucket")
-                                    .rowsBetween(Window.unboundedPreceding, -1))
-    ).select("_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset"))
+    return df.withColumn("_bucket", _bucket_expr(keys, bounds)), len(bounds) + 1
+
+
+def bucket_offsets(bucketed: DataFrame, per_bucket: Column, combine) -> DataFrame:
+    """Per bucket, the ``combine`` of the ``per_bucket`` aggregates of all earlier buckets
+    (``_before``, NULL for the first), e.g. ``count`` then ``sum``, or ``max`` then ``max``.
+    One row per bucket, so the window runs over at most MAX_BUCKETS rows."""
+    agg = bucketed.groupBy("_bucket").agg(per_bucket.alias("_v"))
+    w = Window.partitionBy(F.lit(0)).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return agg.select("_bucket", combine("_v").over(w).alias("_before"))
+
+
+def assign_dense_ids(df: DataFrame, order: Sequence[str], id_col: str, start: int | Column = 1,
+                     rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``id_col`` = ``start`` .. ``start + n - 1`` in ascending ``order`` (NULLs first).
+
+    ``order`` should be a total order of the rows (unique); ties get an arbitrary but gapless
+    numbering. ``start`` may be a Column such as ``max(id) + 1`` read from stored data.
+    """
+    order = list(order)
+    if id_col in df.columns:
+        raise ValueError(f"rows already carry {id_col}; generated keys cannot be supplied")
+    start_col = start if isinstance(start, Column) else F.lit(int(start))
+    order_cols = [F.col(c).asc_nulls_first() for c in order]
+    bucketed, n_buckets = range_buckets(df, order, rows_per_bucket)
     w = Window.partitionBy("_bucket").orderBy(*order_cols)
     numbered = bucketed.withColumn("_rn", F.row_number().over(w))
+    if n_buckets == 1:
+        return numbered.withColumn(id_col, (F.col("_rn") - 1 + start_col).cast("long")).drop("_bucket", "_rn")
     # offsets holds one row per bucket, at most MAX_BUCKETS rows
+    offsets = bucket_offsets(bucketed, F.count(F.lit(1)), F.sum)
     return (numbered.join(F.broadcast(offsets), "_bucket")
-            .withColumn(id_col, (F.col("_offset") + F.col("_rn") - 1 + start_col).cast("long"))
-            .drop("_bucket", "_rn", "_offset"))
+            .withColumn(id_col, (F.coalesce("_before", F.lit(0)) + F.col("_rn") - 1 + start_col).cast("long"))
+            .drop("_bucket", "_rn", "_before"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.functions import parse_iso_date
+from tessera.operators.ids import ROWS_PER_BUCKET, bucket_offsets, range_buckets
 from tessera.operators.rules import broken_rules
 from tessera.operators.store import TableStore
 from tessera.plans import defaults
@@ -80,23 +81,27 @@ def stream_revenue(spark: SparkSession, feed_dir: str, schema: StructType, ticke
     return store.read_or_empty("revenue_totals", spark.createDataFrame([], totals_schema).schema)
 
 
-def _prior_max(batch: DataFrame, carried) -> DataFrame:
+def _prior_max(batch: DataFrame, carried, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``_prior``: the largest purchase_ts among rows received strictly earlier (in this
     batch, or any earlier batch through ``carried``).
 
-    Computed without a global window: per arrival day the running maximum over earlier
-    arrivals, plus the maximum of all earlier days (one row per day), plus ``carried``.
+    Rows are first reduced to one row per arrival instant (so a burst of rows arriving at
+    one instant is combined map-side), the instants are cut into sampled ranges, and the
+    running maximum is taken within each range plus the maximum of all earlier ranges (one
+    row per range). The result joins back on the arrival instant.
     """
     t = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("received_at"))
-    b = batch.withColumn("_t", t).withColumn("_day", F.to_date("received_at"))
-    within = F.max("purchase_ts").over(Window.partitionBy("_day").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1))
-    b = b.withColumn("_within", within)
-    per_day = b.groupBy("_day").agg(F.max("purchase_ts").alias("_dmax"))
-    before = per_day.withColumn("_before", F.max("_dmax").over(
-        Window.partitionBy(F.lit(0)).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1))).select("_day", "_before")
-    b = b.join(before, "_day", "left")
+    timed = batch.withColumn("_t", t)
+    instants = timed.groupBy("_t").agg(F.max("purchase_ts").alias("_m"))
+    bucketed, _ = range_buckets(instants, ["_t"], rows_per_bucket)
+    earlier = Window.partitionBy("_bucket").orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
+    within = bucketed.withColumn("_within", F.max("_m").over(earlier))
+    # one row per range, at most MAX_BUCKETS rows
+    offsets = bucket_offsets(bucketed, F.max("_m"), F.max)
     carried_col = F.lit(carried).cast("timestamp_ntz") if carried is not None else F.lit(None).cast("timestamp_ntz")
-    return b.withColumn("_prior", F.greatest("_within", "_before", carried_col)).drop("_t", "_day", "_within", "_before")
+    prior = within.join(F.broadcast(offsets), "_bucket", "left").select(
+        "_t", F.greatest("_within", "_before", carried_col).alias("_prior"))
+    return timed.join(prior, "_t").drop("_t")
 
 
 def stream_visits(spark: SparkSession, feed_dir: str, schema: StructType, store: TableStore, checkpoint: str,
