@@ -193,10 +193,10 @@ def quarantine_bad_tickets(spark: SparkSession, landing_dir: str, now: dt.dateti
     rules = ticket_rules()
     checked = _resolved_landing_tickets(gallery).withColumn("rules", broken_rules(rules)).persist()
     bad = checked.where(F.size("rules") > 0).select("ticket_ref", "received_at", "rules")
+    # Passing rows already carry their resolved ids; the deciding row per sale is picked
+    # among them by the landing values, as the load does.
     good = checked.where(F.size("rules") == 0).drop("rules")
-    good_sales = deciding_ticket_rows(good.select(*gallery.landing("tickets").columns))
-    resolved = resolve_tickets(good_sales, gallery.rows("visitors"), gallery.rows("ticket_types"),
-                               gallery.rows("exhibitions")).persist()
+    resolved = deciding_ticket_rows(good).persist()
     loaded = ticket_output(assign_dense_ids(resolved, ["received_at", "ticket_ref"], "ticket_id"), now)
     store.commit({"tickets": loaded.select(*TARGET_COLUMNS["tickets"]), "ticket_quarantine": bad})
     checked.unpersist()
