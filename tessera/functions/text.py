@@ -23,8 +23,3 @@ def fit_to_limit(text: Column | str, limit: int) -> Column:
     c = _col(text)
     cut = (F.char_length(c) > F.lit(limit)) & ~over_limit(c, limit)
     return F.when(cut, F.substring(c, 1, limit)).otherwise(c)
-
-
-def null_safe_key(*cols: Column | str) -> Column:
-    """A struct of the given columns, usable as one grouping or join key."""
-    return F.struct(*[_col(c) for c in cols])

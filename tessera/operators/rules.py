@@ -63,20 +63,12 @@ def broken_rules(rules: Sequence[Rule]) -> Column:
     return F.array_sort(F.array_compact(F.array(*names)))
 
 
-def repeated_key_rows(df: DataFrame, keys: Sequence[str], allow_null: bool = True) -> Column:
-    """Window-free count of rows whose (non-NULL) key is held by two or more rows.
-
-    Returned as a scalar subquery-style Column built from an aggregation of ``df``.
-    """
+def repeated_key_rows(df: DataFrame, keys: Sequence[str]) -> Column:
+    """Number of rows whose key (no part NULL) is held by two or more rows, as a scalar
+    subquery Column over an aggregation of ``df`` (NULL keys never repeat)."""
     cond = None
     for k in keys:
         c = F.col(k).isNotNull()
         cond = c if cond is None else cond & c
     grouped = df.where(cond).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     return grouped.agg(F.coalesce(F.sum("_n"), F.lit(0))).scalar()
-
-
-def all_zero(violations: DataFrame) -> bool:
-    """True when every rule count is zero (one small aggregate returns to the driver)."""
-    row = violations.agg(F.coalesce(F.max("n_violations"), F.lit(0)).alias("m")).first()
-    return row is None or row["m"] == 0

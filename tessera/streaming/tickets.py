@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.functions import parse_iso_date
 from tessera.operators.ids import ROWS_PER_BUCKET, bucket_offsets, range_buckets
 from tessera.operators.rules import broken_rules
 from tessera.operators.store import TableStore

@@ -1,7 +1,5 @@
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from tessera.functions import fit_to_limit, over_limit, parse_decimal_text, parse_iso_date
 from tessera.functions.money import is_number_text
 

@@ -1,7 +1,3 @@
-import datetime as dt
-
-from pyspark.sql import functions as F
-
 from tessera.operators.store import TableStore
 from tessera.plans import loading
 
