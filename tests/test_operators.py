@@ -109,3 +109,17 @@ def test_existence_guards(spark):
     assert when_exists(df, guard, F.col("g") == 6).count() == 0
     assert unless_exists(df, guard, F.col("g") == 5).count() == 0
     assert unless_exists(df, guard.limit(0)).count() == 2
+
+
+def test_dense_ids_bucketed_on_gallery_orders(spark, data_dir):
+    """The sampled-bucket path (the one that runs on large tables) numbers the gallery
+    tables exactly like one ordered pass, for timestamp, date, int and text keys."""
+    from tessera.plans.gallery import ID_ORDER
+    folder = f"{data_dir}/sf0.01"
+    for table in ("visitors", "exhibitions", "artworks", "ticket_types", "restorations", "artists"):
+        rows = spark.read.parquet(f"{folder}/{table}.parquet").distinct().repartition(5)
+        whole = {tuple(r[:-1]): r[-1] for r in assign_dense_ids(rows, ID_ORDER[table], "id").collect()}
+        split = {tuple(r[:-1]): r[-1] for r in
+                 assign_dense_ids(rows, ID_ORDER[table], "id", rows_per_bucket=25).collect()}
+        assert whole == split, table
+        assert sorted(whole.values()) == list(range(1, len(whole) + 1))
