@@ -22,7 +22,7 @@ from tessera.llm import arrays
 
 PACK_BYTES = 4 << 20
 #: Packs whose keys one bucket holds on average.
-PACKS_A_BUCKET = 8
+PACKS_A_BUCKET = 3
 LAST = 2**63 - 1
 
 QUESTION = "kind int, pack long, bucket long, keys binary, extra binary"
