@@ -21,6 +21,8 @@ from tessera.llm import repeats
 from tessera.llm.repeats import Pack
 
 STRETCH, ANCHOR, WINDOW = 0, 1, 2
+#: Anchors travel with 40 of their 64 bits. Two that agree by chance only cause more windows to be looked up.
+ANCHOR_BITS = np.uint64(2**64 - 2**24)
 
 
 class LevelIndex:
@@ -130,11 +132,12 @@ def anchor_keys(runs: repeats.Runs) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     """Each anchor once with the check value of one of its stretches, and once more with another
     one if the pack holds a different stretch; and each run's place among them."""
     check = runs.context >> np.uint64(32)
-    order = np.argsort(runs.name, kind="stable")
-    name, check = runs.name[order], check[order]
+    name = runs.name & ANCHOR_BITS
+    order = np.argsort(name, kind="stable")
+    name, check = name[order], check[order]
     group = np.flatnonzero(np.concatenate(([True], name[1:] != name[:-1]))[:len(name)])
     if not len(group):
-        return runs.name, check, np.zeros(0, np.int64)
+        return name, check, np.zeros(0, np.int64)
     least, most = np.minimum.reduceat(check, group), np.maximum.reduceat(check, group)
     copies = 1 + (least != most)
     keys = np.repeat(name[group], copies)
