@@ -92,7 +92,8 @@ def find_runs(pack: Pack, window: int, anchor: int) -> Runs:
         start, last = edge[:-1], edge[1:] - 1
         keep = inside[start]
         start, last = start[keep], last[keep]
-        found.append((start + at, last + at, name[start], rolling.between(start, last + window), doc[start]))
+        # Minima crowd at the low end of the range; mixing spreads them evenly over the buckets.
+        found.append((start + at, last + at, arrays.mix(name[start]), rolling.between(start, last + window), doc[start]))
     if not found:
         none = np.zeros(0, np.int64)
         return Runs(none, none, none.astype(np.uint64), none.astype(np.uint64), none)
