@@ -125,7 +125,8 @@ def leaks_in(text: Column, ids: list[int], texts: list[str], least: float) -> Co
             found += [made[0].find(words[a:b], least) for a, b in zip(first, first[1:])]
         return pa.array(found, LEAKS_ARROW)
 
-    return search(text)
+    # Spark may run a deterministic function once more to filter before it uses the result.
+    return search.asNondeterministic()(text)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, text_column: str = "text", item_id: str = "item_id", item_text: str = "text", least: float = 0.8, into: str = "leaks", items_a_pass: int = ITEMS_A_PASS) -> DataFrame:
