@@ -19,8 +19,8 @@ import zlib
 import numpy as np
 
 MAGIC = b"TIDS\x01"
-BLOCK = 2048
-CONTEXTS = 1024
+BLOCK = 1024
+CONTEXTS = 512
 #: Bits of the class shares, and of the id shares of a frame with up to 32,768 distinct ids.
 CLASS_BITS, ID_BITS = np.uint64(12), 16
 LEAST, MOST = 64, 1500
@@ -33,23 +33,24 @@ class Mixer:
 
     def __init__(self, blocks: int):
         self.row = np.arange(blocks) * CONTEXTS
-        self.tables = np.zeros((2, blocks * CONTEXTS), np.int64)
+        self.by_two, self.by_one = np.zeros((2, blocks * CONTEXTS), np.int64)
         self.shares = np.full((2, blocks), 256, np.int64)
-        self.last = np.zeros((2, blocks), np.int64)
+        self.guess = np.zeros((2, blocks), np.int64)
+        self.last = self.before = np.zeros(blocks, np.int64)
 
     def expect(self) -> tuple[np.ndarray, np.ndarray]:
         """The predictions of order 2 and order 1, and the shares of their classes."""
-        last, before = self.last
-        self.at = np.stack((self.row + ((last * 31 + before * 17) & (CONTEXTS - 1)), self.row + (last & (CONTEXTS - 1))))
-        self.guess = np.stack((self.tables[0][self.at[0]], self.tables[1][self.at[1]]))
+        self.two = self.row + ((self.last * 31 + self.before * 17) & (CONTEXTS - 1))
+        self.one = self.row + (self.last & (CONTEXTS - 1))
+        self.by_two.take(self.two, out=self.guess[0], mode="clip")
+        self.by_one.take(self.one, out=self.guess[1], mode="clip")
         return self.guess, self.shares
 
     def learn(self, ids: np.ndarray) -> None:
-        right = self.guess == ids
-        self.shares += (np.where(right, MOST, LEAST) - self.shares) >> 4
-        self.tables[0][self.at[0]] = ids
-        self.tables[1][self.at[1]] = ids
-        self.last = np.stack((ids, self.last[0]))
+        self.shares += ((self.guess == ids) * (MOST - LEAST) + LEAST - self.shares) >> 4
+        self.by_two[self.two] = ids
+        self.by_one[self.one] = ids
+        self.last, self.before = ids, self.last
 
 
 def id_shares(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -96,13 +97,14 @@ def encode(ids: np.ndarray, block: int = BLOCK) -> bytes:
         guess, shares = mixer.expect()
         by_two, by_one = own == guess[0], own == guess[1]
         part = size >> CLASS_BITS
-        start = np.where(by_two, 0, np.where(by_one, shares[0], shares[0] + shares[1])).astype(np.uint64)
-        width = np.where(by_two, shares[0], np.where(by_one, shares[1], 4096 - shares[0] - shares[1])).astype(np.uint64)
-        low = low + part * start
-        size = part * width
         plain = ~(by_two | by_one)
+        both = shares[0] + shares[1]
+        start = np.where(plain, both, np.where(by_two, 0, shares[0])).astype(np.uint64)
+        width = np.where(plain, 4096 - both, np.where(by_two, shares[0], shares[1])).astype(np.uint64)
+        low += part * start
+        size = part * width
         part = size >> np.uint64(bits)
-        low = np.where(plain, low + part * id_first[step], low)
+        low += part * id_first[step] * plain
         size = np.where(plain, part * id_share[step], size)
         words[step] = low >> WORD
         given[step], low, size = settle(low, size)
