@@ -25,8 +25,8 @@ from tessera.llm.repeats import expand
 #: The split into words that byte-level vocabularies are made for.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 TWO_SPACES = re.compile(r"\s\s")
-#: Words that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Words that a task remembers lately; as many older ones are kept besides.
+REMEMBERED = 120_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -67,13 +67,13 @@ class Vocabulary:
         listed = [table.get(i, b"") for i in range(max(table) + 1)]
         self.bytes = np.frombuffer(b"".join(listed), np.uint8)
         self.offsets = np.concatenate(([0], np.cumsum([len(x) for x in listed])))
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.compatible: dict[int, bool] = {}
 
     def fits(self, left: int, right: int) -> bool:
         """Whether merging leaves the boundary between the two tokens."""
-        pair = left, right
+        pair = left << 32 | right
         if (known := self.compatible.get(pair)) is None:
-            if len(self.compatible) > 2_000_000:
+            if len(self.compatible) > 400_000:
                 self.compatible.clear()
             known = self.compatible[pair] = self.boundary_stays(left, right)
         return known
@@ -120,16 +120,19 @@ class Vocabulary:
 
 
 class Remembered(dict):
-    """Ids of words seen before; missing ones are encoded."""
+    """Ids of words seen before; missing ones are encoded. Words that don't come back are forgotten."""
 
     def __init__(self, encode):
         super().__init__()
-        self.encode = encode
+        self.encode, self.older = encode, {}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        ids = self.encode(word)
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.encode(word)
         if len(word) < 64:
             self[word] = ids
         return ids

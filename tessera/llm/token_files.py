@@ -8,8 +8,10 @@ order of all documents, ``doc_ids`` and ``sizes`` tell which ids belong to which
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import range_coder
-from tessera.llm.bpe import Remembered, list_of, read_definition
+from tessera.llm.bpe import Remembered, byte_letters, list_of, read_definition
 from tessera.session import shared_dir
 
 #: Ids that a frame holds before it is closed; a document is never split.
@@ -32,9 +34,14 @@ FRAMES_TYPE = "shard long, frame long, n_ids long, doc_ids array<long>, sizes ar
 class WordEncoder:
     """Ids of a text from the ``tokenizers`` library, asked once for each distinct word.
 
-    It holds for tokenizers whose tokens never cross a space or a line feed and that drop both.
+    It holds for byte-level tokenizers that lower-case texts, take a run of letters or of marks as
+    one word, and drop white space. Plain words go straight to the library's model, which spares
+    its normalizer and splitter; everything else goes through all of them.
     """
 
+    #: Latin letters, then marks that neither begin a contraction nor an added token.
+    PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-`{-~]*)")
+
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -42,10 +49,19 @@ class WordEncoder:
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
-        self.words = Remembered(self.ask)
+        self.model = self.library.model
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.words, self.plain = Remembered(self.ask), Remembered(self.ask_model)
 
     def ask(self, word: str) -> bytes:
-        return np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes() if word else b""
+        if plain := self.PLAIN.fullmatch(word):
+            letters, marks = plain.groups()
+            return self.plain[letters.lower()] + (self.plain[marks] if marks else b"")
+        return array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes() if word else b""
+
+    def ask_model(self, word: str) -> bytes:
+        spelt = word if word.isascii() else "".join(map(self.letters.__getitem__, word.encode()))
+        return array("I", [token.id for token in self.model.tokenize(spelt)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))

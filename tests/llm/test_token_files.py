@@ -31,7 +31,7 @@ def test_files_hold_the_library_ids_in_order(spark, tmp_path):
 
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     draw = np.random.default_rng(2)
-    pieces = ["th", "ER", "ing", " ", "é", "́", "\n", "ΟΣ", "İ", "1", "!", "\t", "'s", "  ", "<|endoftext|>", "\x1c", "漢", "\U0001f600"]
+    pieces = ["th", "ER", "ing", " ", "é", "́", "\n", "ΟΣ", "İ", "1", "!", "\t", "'s", "  ", "<|endoftext|>", "\x1c", "漢", "\U0001f600", "É", "ß", "_", "|", "***", "ñ", "`", "~", "µ", "ÿ"]
     texts = [None, "", " \n"] + ["".join(draw.choice(pieces, draw.integers(1, 60))) for _ in range(300)]
     order = draw.permutation(len(texts)).tolist()
     docs = spark.createDataFrame([(i, texts[i], "x") for i in order], "doc_id long, text string, data string").repartition(5)
