@@ -122,12 +122,12 @@ class Vocabulary:
 class Remembered(dict):
     """Ids of words seen before; missing ones are encoded. Words that don't come back are forgotten."""
 
-    def __init__(self, encode):
+    def __init__(self, encode, size: int = REMEMBERED):
         super().__init__()
-        self.encode, self.older = encode, {}
+        self.encode, self.size, self.older = encode, size, {}
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.size:
             self.older = dict(self)
             self.clear()
         ids = self.older.get(word)

@@ -19,8 +19,8 @@ import zlib
 import numpy as np
 
 MAGIC = b"TIDS\x01"
-BLOCK = 1024
-CONTEXTS = 512
+BLOCK = 512
+CONTEXTS = 256
 #: Bits of the class shares, and of the id shares of a frame with up to 32,768 distinct ids.
 CLASS_BITS, ID_BITS = np.uint64(12), 16
 LEAST, MOST = 64, 1500
@@ -88,8 +88,13 @@ def encode(ids: np.ndarray, block: int = BLOCK) -> bytes:
     padded = np.full(blocks * block, distinct[0])
     padded[:len(ids)] = ids
     steps = padded.reshape(blocks, block).T.copy()
-    place = np.searchsorted(distinct, steps)
-    id_first, id_share = first[place].astype(np.uint64), share[place].astype(np.uint64)
+    if distinct[-1] < 1 << 20:
+        places = np.zeros(distinct[-1] + 1, np.int32)
+        places[distinct] = np.arange(len(distinct))
+        place = places[steps]
+    else:
+        place = np.searchsorted(distinct, steps)
+    id_first, id_share = first.astype(np.uint32)[place], share.astype(np.uint32)[place]
     mixer = Mixer(blocks)
     low, size = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
     words, given = np.zeros((block + 2, blocks), np.uint32), np.zeros((block + 2, blocks), bool)

@@ -25,7 +25,7 @@ from tessera.llm.bpe import Remembered, byte_letters, list_of, read_definition
 from tessera.session import shared_dir
 
 #: Ids that a frame holds before it is closed; a document is never split.
-FRAME_IDS = 2_000_000
+FRAME_IDS = 1_000_000
 
 FRAMES = pa.schema([("shard", pa.int64()), ("frame", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("data", pa.binary())])
 FRAMES_TYPE = "shard long, frame long, n_ids long, doc_ids array<long>, sizes array<long>, data binary"
@@ -51,7 +51,7 @@ class WordEncoder:
         self.library.no_padding()
         self.model = self.library.model
         self.letters = {byte: letter for letter, byte in byte_letters().items()}
-        self.words, self.plain = Remembered(self.ask), Remembered(self.ask_model)
+        self.words, self.plain = Remembered(self.ask, 100_000), Remembered(self.ask_model, 300_000)
 
     def ask(self, word: str) -> bytes:
         if plain := self.PLAIN.fullmatch(word):
