@@ -26,7 +26,9 @@ from tessera.llm.repeats import expand
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 TWO_SPACES = re.compile(r"\s\s")
 #: Words that a task remembers lately; as many older ones are kept besides.
-REMEMBERED = 120_000
+REMEMBERED = 80_000
+#: Texts encoded at a time, which bounds the memory besides the result.
+ROWS = 256
 
 
 def byte_letters() -> dict[str, int]:
@@ -73,7 +75,7 @@ class Vocabulary:
         """Whether merging leaves the boundary between the two tokens."""
         pair = left << 32 | right
         if (known := self.compatible.get(pair)) is None:
-            if len(self.compatible) > 400_000:
+            if len(self.compatible) > 250_000:
                 self.compatible.clear()
             known = self.compatible[pair] = self.boundary_stays(left, right)
         return known
@@ -193,9 +195,11 @@ def encode(text: Column, definition: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        own = encoder(definition)
-        ids = [own.encode(x) if x else b"" for x in texts.to_pylist()]
-        return list_of(pa.int32(), np.frombuffer(b"".join(ids), "<i4"), [len(x) // 4 for x in ids])
+        own, parts = encoder(definition), [list_of(pa.int32(), np.zeros(0, "<i4"), [])]
+        for at in range(0, len(texts), ROWS):
+            ids = [own.encode(x) if x else b"" for x in texts.slice(at, ROWS).to_pylist()]
+            parts.append(list_of(pa.int32(), np.frombuffer(b"".join(ids), "<i4"), [len(x) // 4 for x in ids]))
+        return pa.concat_arrays(parts)
 
     return encoded(text)
 
@@ -207,16 +211,16 @@ def decode(ids: Column, definition: str) -> Column:
     def decoded(lists: pa.Array) -> pa.Array:
         own = encoder(definition).vocabulary
         lists = lists.fill_null([]) if lists.null_count else lists
-        flat = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        flat = lists.flatten().to_numpy(zero_copy_only=False)
         at = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))).astype(np.int64)
-        texts: list[str] = []
+        parts = [pa.array([], pa.string())]
         for low, high in slices(at):
             token = flat[at[low]:at[high]]
             start, end = own.offsets[token], own.offsets[token + 1]
             data = own.bytes[expand(start, end)].tobytes()
             cut = np.concatenate(([0], np.cumsum(end - start)))[at[low:high + 1] - at[low]].tolist()
-            texts += [data[a:b].decode("utf-8", "replace") for a, b in zip(cut, cut[1:])]
-        return pa.array(texts, pa.string())
+            parts.append(pa.array([data[a:b].decode("utf-8", "replace") for a, b in zip(cut, cut[1:])], pa.string()))
+        return pa.concat_arrays(parts)
 
     return decoded(ids)
 
