@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Apart from surrounding spaces: an optional sign, digits with an optional decimal point
 # and fraction, and an optional exponent such as 1e5.
-NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -94,7 +94,7 @@ ID_ORDER = {
     "exhibitions": ("start_date", "title", "end_date", "description"),
     "employees": ("last_name", "first_name", "email", "phone", "position", "hire_date"),
     "visitors": ("registered_at", "email", "first_name", "last_name", "phone"),
-    "ticket_types": ("listed_at", "type_name"),
+    "ticket_types": ("listed_at", "type_name", "price"),
     "restorations": ("artwork_title", "restoration_date", "cost", "description"),
     "tickets": ("received_at", "ticket_ref"),
 }

@@ -51,7 +51,7 @@ def update_visitor_phone(spark: SparkSession, landing_dir: str, email: str = def
     visitors = store.read("visitors")
     hit = F.col("email") == F.lit(email)
     store.commit({"visitors_phone_preview": visitors.where(hit)})
-    refused = new_phone is not None and len(new_phone.rstrip(" ")) > 30
+    refused = new_phone is not None and len(new_phone) > 30
     if not refused:
         store.commit({"visitors": update_where(visitors, {"phone": F.lit(new_phone)}, hit)})
     return store.read("visitors")
@@ -62,15 +62,16 @@ def reprice_ticket_type(spark: SparkSession, landing_dir: str, type_name: str =
     """Set a new price on the ticket type named ``type_name`` (exact text).
 
     The affected row is published first as ``ticket_types_price_preview``; a negative
-    price, or one not fitting decimal(8,2), refuses the change. Returns all types after.
+    or NULL price, or one not fitting decimal(8,2), refuses the change. Returns all types after.
     """
     store = _store(spark, store, "reprice")
     _seed(store, Gallery(spark, landing_dir, defaults.NOW), ("ticket_types",))
     types = store.read("ticket_types")
     hit = F.col("type_name") == F.lit(type_name)
     store.commit({"ticket_types_price_preview": types.where(hit)})
-    price = spark.range(1).select(round_to_decimal(F.lit(Decimal(new_price)), 8, 2).alias("p")).first()["p"]
-    if new_price is not None and price is not None and price >= 0:
+    given = F.lit(None if new_price is None else Decimal(new_price))
+    price = spark.range(1).select(round_to_decimal(given, 8, 2).alias("p")).first()["p"]
+    if price is not None and price >= 0:
         store.commit({"ticket_types": update_where(types, {"price": F.lit(price)}, hit)})
     return store.read("ticket_types")
 
@@ -199,11 +200,11 @@ def add_ticket_type_returning(spark: SparkSession, landing_dir: str, name: str =
     candidate = row.select("type_name", round_to_decimal("price", 8, 2).alias("price"))
     next_id = types.agg(F.coalesce(F.max("ticket_type_id"), F.lit(0)) + 1).scalar()
     new = candidate.select(next_id.cast("long").alias("ticket_type_id"), "type_name", "price")
-    ok = new.where(F.col("type_name").isNotNull() & ~over_limit("type_name", 50) & F.col("price").isNotNull()
+    ok = new.where(F.col("type_name").isNotNull() & (F.length("type_name") <= 50) & F.col("price").isNotNull()
                    & (F.col("price") >= 0)).join(types.select("type_name"), "type_name", "left_anti")
     inserted = ok.select("ticket_type_id", "type_name", "price").persist()
     if inserted.count() == 1:
-        store.commit({"ticket_types": types.unionByName(inserted), "ticket_types_inserted": inserted})
+        store.commit({"ticket_types": inserted, "ticket_types_inserted": inserted}, append=("ticket_types",))
         inserted.unpersist()
         return store.read("ticket_types_inserted")
     return inserted.limit(0)
