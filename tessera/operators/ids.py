@@ -1,11 +1,10 @@
 """Dense, repeatable surrogate keys.
 
 ``monotonically_increasing_id`` leaves gaps and depends on partitioning, and a
-``row_number`` window without ``partitionBy`` runs in one task. Instead the rows are cut
-into ordered buckets by boundaries sampled from the order key (as range partitioning does),
-numbered within each bucket by a partitioned window, and shifted by the running count of
-the buckets before them. The ids equal the global rank by the order key, so they do not
-depend on the boundaries, the partitioning or the number of tasks.
+``row_number`` window without ``partitionBy`` runs in one task. Instead the rows are
+range-partitioned by the order key, numbered by their place in each sorted partition, and
+shifted by the running count of the partitions before them. The ids equal the global rank by the order key, so they do not
+depend on the partitioning or the number of tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import ensure_checkpoint_dir, shared_dir
+
 ROWS_PER_BUCKET = 1 << 20
 MAX_BUCKETS = 4096
 SAMPLES_PER_BUCKET = 64
@@ -103,24 +104,29 @@ def bucket_offsets(bucketed: DataFrame, per_bucket: Column, combine) -> DataFram
 
 
 def assign_dense_ids(df: DataFrame, order: Sequence[str], id_col: str, start: int | Column = 1,
-                     rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                     partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = ``start`` .. ``start + n - 1`` in ascending ``order`` (NULLs first).
 
     ``order`` should be a total order of the rows (unique); ties get an arbitrary but gapless
     numbering. ``start`` may be a Column such as ``max(id) + 1`` read from stored data.
+    The rows are range-partitioned (into ``partitions``, by default the session's shuffle
+    partitions), sorted, and written to the checkpoint folder with their places, so that a
+    lost executor never numbers them anew.
     """
-    order = list(order)
     if id_col in df.columns:
         raise ValueError(f"rows already carry {id_col}; generated keys cannot be supplied")
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark, f"{shared_dir(spark)}/checkpoints")
     start_col = start if isinstance(start, Column) else F.lit(int(start))
     order_cols = [F.col(c).asc_nulls_first() for c in order]
-    bucketed, n_buckets = range_buckets(df, order, rows_per_bucket)
-    w = Window.partitionBy("_bucket").orderBy(*order_cols)
-    numbered = bucketed.withColumn("_rn", F.row_number().over(w))
-    if n_buckets == 1:
-        return numbered.withColumn(id_col, (F.col("_rn") - 1 + start_col).cast("long")).drop("_bucket", "_rn")
-    # offsets holds one row per bucket, at most MAX_BUCKETS rows
-    offsets = bucket_offsets(bucketed, F.count(F.lit(1)), F.sum)
-    return (numbered.join(F.broadcast(offsets), "_bucket")
-            .withColumn(id_col, (F.coalesce("_before", F.lit(0)) + F.col("_rn") - 1 + start_col).cast("long"))
-            .drop("_bucket", "_rn", "_before"))
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The place holds the partition in its upper bits and the row's position in the lower 33.
+    placed = (df.repartitionByRange(partitions, *order_cols).sortWithinPartitions(*order_cols)
+              .withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+              .withColumn("_bucket", F.shiftright("_place", 33)))
+    # One row per partition.
+    offsets = bucket_offsets(placed, F.count(F.lit(1)), F.sum)
+    position = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return (placed.join(F.broadcast(offsets), "_bucket")
+            .withColumn(id_col, (F.coalesce("_before", F.lit(0)) + position + start_col).cast("long"))
+            .drop("_bucket", "_place", "_before"))

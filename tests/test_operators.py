@@ -17,7 +17,7 @@ def test_dense_ids_do_not_depend_on_partitioning_or_buckets(spark):
     df = spark.createDataFrame(rows, "g string, k long, v int")
     expected = {k: i + 1 for i, (g, k, v) in enumerate(sorted(rows, key=lambda r: ((r[0] is not None), r[0] or "", r[1])))}
     for parts, per_bucket in ((1, 10_000), (7, 100), (3, 7)):
-        got = assign_dense_ids(df.repartition(parts), ["g", "k"], "id", rows_per_bucket=per_bucket)
+        got = assign_dense_ids(df.repartition(parts), ["g", "k"], "id", partitions=per_bucket)
         ids = {r.k: r.id for r in got.collect()}
         assert ids == expected, (parts, per_bucket)
 
@@ -120,6 +120,6 @@ def test_dense_ids_bucketed_on_gallery_orders(spark, data_dir):
         rows = spark.read.parquet(f"{folder}/{table}.parquet").distinct().repartition(5)
         whole = {tuple(r[:-1]): r[-1] for r in assign_dense_ids(rows, ID_ORDER[table], "id").collect()}
         split = {tuple(r[:-1]): r[-1] for r in
-                 assign_dense_ids(rows, ID_ORDER[table], "id", rows_per_bucket=25).collect()}
+                 assign_dense_ids(rows, ID_ORDER[table], "id", partitions=25).collect()}
         assert whole == split, table
         assert sorted(whole.values()) == list(range(1, len(whole) + 1))
