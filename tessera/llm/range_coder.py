@@ -55,7 +55,12 @@ class Mixer:
 
 def id_shares(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Distinct ids, shares of at least one that sum to a power of two, and its exponent."""
-    distinct, count = np.unique(ids, return_counts=True)
+    if ids.max() < 1 << 20:  # counting is faster than sorting
+        counts = np.bincount(ids)
+        distinct = np.flatnonzero(counts)
+        count = counts[distinct]
+    else:
+        distinct, count = np.unique(ids, return_counts=True)
     bits = max(ID_BITS, int(len(distinct)).bit_length() + 1)
     spare = (1 << bits) - len(distinct)
     share = 1 + count * spare // count.sum()
