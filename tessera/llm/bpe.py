@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,11 @@ from tessera.llm.repeats import expand
 
 #: The split into words that byte-level vocabularies are made for.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-TWO_SPACES = re.compile(r"\s\s")
+#: White space and the text up to the next one. No word goes on from other characters into white space.
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+CHUNKS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 #: Words that a task remembers lately; as many older ones are kept besides.
-REMEMBERED = 80_000
+REMEMBERED = 120_000
 #: Texts encoded at a time, which bounds the memory besides the result.
 ROWS = 256
 
@@ -62,7 +65,7 @@ class Vocabulary:
                 self.parts[merged], self.rank[merged] = (self.ids[left], self.ids[right]), rank
         self.automaton = ahocorasick.Automaton()
         for token, i in self.ids.items():
-            self.automaton.add_word(token.decode("latin-1"), i)
+            self.automaton.add_word(token.decode("latin-1"), (len(token) - 1, i))
         self.automaton.make_automaton()
         self.shorter = {i: next((self.ids[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ids), None) for token, i in self.ids.items()}
         table = {i: token for token, i in self.ids.items()} | {i: text.encode() for text, i in self.added.items()}
@@ -97,10 +100,13 @@ class Vocabulary:
 
     def encode_word(self, word: str) -> bytes:
         """Ids of a word (little-endian, 32 bits each)."""
-        text = word.encode().decode("latin-1")
+        spelt = word.encode()
+        if (whole := self.ids.get(spelt)) is not None:
+            return array("i", (whole,)).tobytes()
+        text = spelt.decode("latin-1")
         longest: list[int | None] = [None] * (len(text) + 1)
-        for end, token in self.automaton.iter(text):
-            longest[end + 1 - self.size[token]] = token  # later ends are longer
+        for end, (before, token) in self.automaton.iter(text):
+            longest[end - before] = token  # later ends are longer
         ids: list[int] = []
         given_up = set()
         at, token = 0, longest[0]
@@ -118,7 +124,7 @@ class Vocabulary:
                 token = self.shorter[last]
             else:
                 raise ValueError("the vocabulary lacks a byte of the text")
-        return np.array(ids, "<i4").tobytes()
+        return array("i", ids).tobytes()
 
 
 class Remembered(dict):
@@ -144,12 +150,13 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.word = Remembered(vocabulary.encode_word)
-        self.start = Remembered(self.split)
-        self.later = Remembered(lambda word: self.split(" " + word))
+        self.chunk = Remembered(self.split)
         self.added = re.compile("(" + "|".join(re.escape(x) for x in sorted(vocabulary.added, key=len, reverse=True)) + ")") if vocabulary.added else None
 
     def split(self, text: str) -> bytes:
-        return b"".join(map(self.word.__getitem__, WORDS.findall(text)))
+        words = WORDS.findall(text)
+        # A single word is remembered by whoever asked for it.
+        return self.vocabulary.encode_word(words[0]) if len(words) == 1 else b"".join(map(self.word.__getitem__, words))
 
     def encode(self, text: str) -> bytes:
         if self.added and self.added.search(text):
@@ -157,17 +164,7 @@ class Encoder:
         return self.encode_plain(text)
 
     def encode_plain(self, text: str) -> bytes:
-        if TWO_SPACES.search(text):
-            return self.split(text)
-        # Single white space always ends a word, so the text can be cut there.
-        line_end, ids = self.word["\n"], []
-        for line in text.split("\n"):
-            first, *rest = line.split(" ")
-            if ids:
-                ids.append(line_end)
-            ids.append(self.start[first] if first else b"")
-            ids.extend(map(self.later.__getitem__, rest))
-        return b"".join(ids)
+        return b"".join(map(self.chunk.__getitem__, CHUNKS.findall(text)))
 
 
 _encoders: dict[int, Encoder] = {}
