@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from tessera.functions import over_limit, parse_iso_date
 from tessera.functions.money import is_number_text
 from tessera.operators.lookup import key_index
-from tessera.plans.gallery import DATE_FLOOR, REQUIRED, STAFF_ROLES, TEXT_LIMITS, restoration_cost
+from tessera.plans import defaults
+from tessera.plans.gallery import (
+    DATE_FLOOR, ID_COLUMNS, LOAD_ORDER, PARENTS, REQUIRED, STAFF_ROLES, TEXT_LIMITS, Gallery, restoration_cost,
+)
 from tessera.sources.landing import read_landing
 
 
@@ -218,3 +221,42 @@ def parse_landing_dates(spark: SparkSession, landing_dir: str) -> DataFrame:
                      .where(parse_iso_date("value").isNull())
                      .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "value", "n_rows"))
     return _union(parts)
+
+
+def check_primary_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """NULL and repeated primary keys of every prepared table. Parents that were not found, or
+    found several times, show as NULL keys of the bridge tables."""
+    gallery = Gallery(spark, landing_dir, defaults.NOW)
+    reports = []
+    for table in LOAD_ORDER:
+        keys = [ID_COLUMNS[table]] if table in ID_COLUMNS else [ID_COLUMNS[parent] for parent in PARENTS[table]]
+        null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+        groups = gallery.rows(table).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).withColumn("null", null)
+        repeated = ~F.col("null") & (F.col("n") > 1)
+        total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
+        reports.append(groups.agg(
+            F.lit(table).alias("table_name"), total(F.lit(True)).alias("n_rows"), total(F.col("null")).alias("n_null_keys"),
+            F.count_if(repeated).cast("long").alias("n_repeated_keys"), total(repeated).alias("n_repeated_rows")))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def artwork_schedule_clashes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Artworks needed in two places on a common day: by two exhibitions, or by a restoration
+    while on show. An exhibition needs its artworks from its first to its last day."""
+    gallery = Gallery(spark, landing_dir, defaults.NOW)
+    open_days = gallery.rows("exhibitions").where(F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date")))
+    shown = (gallery.rows("exhibition_artworks").select("artwork_id", "exhibition_id").dropna().distinct()
+             .join(open_days.select("exhibition_id", "start_date", "end_date"), "exhibition_id"))
+    others = shown.select("artwork_id", F.col("exhibition_id").alias("other_id"), F.col("start_date").alias("_start"),
+                          F.col("end_date").alias("_end"))
+    meets = lambda end, start: F.col(end).isNull() | (F.col(end) >= F.col(start))
+    shows = (shown.join(others, "artwork_id")
+             .where((F.col("exhibition_id") < F.col("other_id")) & meets("end_date", "_start") & meets("_end", "start_date"))
+             .select("artwork_id", "exhibition_id", F.lit("exhibition").alias("other_kind"), "other_id",
+                     F.greatest("start_date", "_start").alias("first_day"), F.least("end_date", "_end").alias("last_day")))
+    repairs = (shown.join(gallery.rows("restorations").select("artwork_id", "restoration_id", "restoration_date"), "artwork_id")
+               .where((F.col("restoration_date") >= F.col("start_date")) & meets("end_date", "restoration_date"))
+               .select("artwork_id", "exhibition_id", F.lit("restoration").alias("other_kind"),
+                       F.col("restoration_id").alias("other_id"), F.col("restoration_date").alias("first_day"),
+                       F.col("restoration_date").alias("last_day")))
+    return shows.unionByName(repairs)

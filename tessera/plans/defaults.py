@@ -11,13 +11,16 @@ AS_OF = dt.date(2027, 1, 1)
 RAISE_FACTOR = Decimal("1.10")
 RAISE_TITLE = "Salt, Silk & Starlight — The Long Caravan"
 # Point updates of the maintenance script: a visitor's new phone, a type's new price.
-VISITOR_EMAIL = "aliya.s@mail.kz"
-NEW_PHONE = "+7 701 999 0000"
+NEW_PHONE = "+7 700 555 0100"
 REPRICE_TYPE = "student"
 REPRICE_PRICE = Decimal("1400.00")
-# The ticket type inserted (and returned) by the privilege smoke test.
-NEW_TYPE_NAME = "role_test_vip"
-NEW_TYPE_PRICE = Decimal("9999.00")
+# The ticket type that is added, and the factor by which all types are repriced.
+NEW_TYPE_NAME = "evening_pass"
+NEW_TYPE_PRICE = Decimal("1900.00")
+REPRICE_FACTOR = Decimal("1.10")
+# Instants at which holdings are listed.
+AUDIT_INSTANT = dt.datetime(2026, 10, 1)
+HOLDINGS_INSTANT = dt.datetime(2027, 3, 15)
 # Report sizes and thresholds.
 TOP_K = 10
 HOT_SHARE = 0.05

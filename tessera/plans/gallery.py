@@ -87,6 +87,9 @@ TARGET_COLUMNS = {
     "restorations": ("restoration_id", "artwork_id", "restoration_date", "description", "cost"),
     "tickets": ("ticket_id", "ticket_ref", "visitor_id", "ticket_type_id", "exhibition_id", "purchase_date", "visit_date"),
 }
+# Columns of the loaded tickets with their types.
+TICKETS_SCHEMA = ("ticket_id bigint, ticket_ref bigint, visitor_id bigint, ticket_type_id bigint, "
+                  "exhibition_id bigint, purchase_date timestamp_ntz, visit_date date")
 # Order of the row values that fixes each table's ids.
 ID_ORDER = {
     "artists": ("last_name", "first_name", "birth_date", "death_date", "nationality", "biography"),
@@ -111,10 +114,6 @@ class Prepared:
     rows: DataFrame
     violations: DataFrame
 
-    def is_valid(self) -> bool:
-        row = self.violations.agg(F.coalesce(F.max("n_violations"), F.lit(0)).alias("m")).first()
-        return row["m"] == 0
-
 
 def _length_rules(table: str, cols: dict[str, int] | None = None) -> list[Rule]:
     limits = cols if cols is not None else TEXT_LIMITS.get(table, {})
@@ -291,7 +290,7 @@ def ticket_rules() -> list[Rule]:
         Rule("exhibition_unresolved", F.col("_exhibition_n") == 0),
         Rule("exhibition_ambiguous", F.col("_exhibition_n") > 1),
         Rule("visit_date_invalid", F.col("_visit").isNull()),
-        Rule("visit_date_floor", ~(F.col("_visit") > F.lit(DATE_FLOOR))),
+        Rule("visit_date_too_early", ~(F.col("_visit") > F.lit(DATE_FLOOR))),
     ]
 
 
@@ -377,9 +376,12 @@ class Gallery:
         return Prepared(name, _persist(p.rows), p.violations)
 
 
-def load(store: TableStore, prepared: Prepared, parents_written: bool = True) -> bool:
-    """Write ``prepared`` only when every rule count is zero and its parents were written."""
-    if not parents_written or not prepared.is_valid():
-        return False
-    store.commit({prepared.name: prepared.rows})
-    return True
+def load(store: TableStore, prepared: Prepared) -> bool:
+    """Store the rule counts as ``<table>_violations``, and the table itself only when all of
+    them are zero."""
+    report = f"{prepared.name}_violations"
+    store.commit({report: prepared.violations})
+    valid = store.read(report).where("n_violations > 0").isEmpty()
+    if valid:
+        store.commit({prepared.name: prepared.rows})
+    return valid

@@ -1,8 +1,9 @@
 """Load jobs of the gallery tables, each runnable on a landing folder.
 
 ``load_<table>(spark, landing_dir)`` prepares the table (and the parents it resolves
-against), counts every rule over the whole batch, writes it to a store only when all
-counts are zero, and returns the prepared rows.
+against), counts every rule over the whole batch, stores the counts as
+``<table>_violations``, stores the table only when all counts are zero, and returns the
+prepared rows.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.changes import truncate_cascade
@@ -20,7 +21,7 @@ from tessera.operators.rules import Rule, broken_rules, count_violations
 from tessera.operators.store import TableStore
 from tessera.plans import defaults
 from tessera.plans.gallery import (
-    ID_COLUMNS, LOAD_ORDER, PARENTS, TARGET_COLUMNS, Gallery, deciding_ticket_rows, load,
+    ID_COLUMNS, LOAD_ORDER, PARENTS, TARGET_COLUMNS, TICKETS_SCHEMA, Gallery, deciding_ticket_rows, load,
     resolve_tickets, ticket_output, ticket_rules,
 )
 from tessera.sources.landing import LANDING_TABLES, read_landing
@@ -226,6 +227,65 @@ def validate_ticket_batch(spark: SparkSession, landing_dir: str, now: dt.datetim
     return counts.unionByName(write)
 
 
+def load_tickets_violations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Why a ticket load is refused: for each load rule, the number of sales that break it."""
+    gallery = Gallery(spark, landing_dir, defaults.NOW)
+    sales = resolve_tickets(deciding_ticket_rows(gallery.landing("tickets")), gallery.rows("visitors"),
+                            gallery.rows("ticket_types"), gallery.rows("exhibitions"))
+    return count_violations(sales, ticket_rules(), "tickets").select("rule", "n_violations")
+
+
+def repair_ticket_keys(spark: SparkSession, landing_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Repair ticket keys that miss their parent only by case or outer spaces.
+
+    Returns every distinct value that equals no parent's, with the number of parent values alike
+    to it and, when there is exactly one, that value. All landing tickets are stored as
+    ``repaired_tickets``, with those values put in.
+    """
+    store = store or TableStore.fresh(spark, "repair-keys")
+    tickets = read_landing(spark, landing_dir, "tickets")
+    repaired, reports = tickets, []
+    for key, parent, column in (("visitor_email", "visitors", "email"), ("type_name", "ticket_types", "type_name"),
+                                ("exhibition_title", "exhibitions", "title")):
+        known = read_landing(spark, landing_dir, parent).select(F.col(column).alias("value")).dropna().distinct()
+        alike = known.groupBy(F.lower(F.trim("value")).alias("_form")).agg(
+            F.count(F.lit(1)).alias("n_alike"), F.min("value").alias("_only"))
+        used = tickets.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("value")).agg(F.count(F.lit(1)).alias("n_rows"))
+        misses = used.join(known, "value", "left_anti").withColumn("_form", F.lower(F.trim("value")))
+        reports.append(misses.join(alike, "_form", "left").select(
+            F.lit(key).alias("key_name"), "value", F.coalesce("n_alike", F.lit(0)).cast("long").alias("n_alike"),
+            F.when(F.col("n_alike") == 1, F.col("_only")).alias("repaired_value"), "n_rows"))
+    store.commit({"ticket_key_misses": reduce(DataFrame.unionByName, reports)})
+    report = store.read("ticket_key_misses")
+    for key in ("visitor_email", "type_name", "exhibition_title"):
+        fixes = report.where((F.col("key_name") == key) & F.col("repaired_value").isNotNull()).select(
+            F.col("value").alias(key), "repaired_value")
+        repaired = repaired.join(fixes, key, "left").withColumn(key, F.coalesce("repaired_value", key)).drop("repaired_value")
+    store.commit({"repaired_tickets": repaired.select(*tickets.columns)})
+    return report
+
+
+def visitor_contact_history(spark: SparkSession, landing_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Periods in which each visitor address had the same name and phone, from its repeated
+    registrations. The latest period of each address is stored as ``visitor_contacts``.
+
+    Of registrations at the same instant, the last by name and phone counts. Rows without an
+    address are left out.
+    """
+    store = store or TableStore.fresh(spark, "visitor-contacts")
+    details = ["first_name", "last_name", "phone"]
+    rows = (read_landing(spark, landing_dir, "visitors").where(F.col("email").isNotNull())
+            .groupBy("email", "registered_at").agg(F.max(F.struct(*details)).alias("d")))
+    timeline = Window.partitionBy("email").orderBy("registered_at")
+    opening = rows.withColumn("_before", F.lag("d").over(timeline)).where(~F.col("d").eqNullSafe(F.col("_before")))
+    periods = opening.select("email", *[F.col("d")[c].alias(c) for c in details], F.col("registered_at").alias("valid_from"),
+                             F.lead("registered_at").over(timeline).alias("valid_to"))
+    store.commit({"visitor_contact_history": periods})
+    history = store.read("visitor_contact_history")
+    store.commit({"visitor_contacts": history.where(F.col("valid_to").isNull()).drop("valid_to")})
+    return history
+
+
 def monthly_cutoffs(tickets: DataFrame) -> list[dt.datetime]:
     """Month starts after the first arrival, through the month after the last one."""
     bounds = tickets.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
@@ -258,7 +318,7 @@ def incremental_ticket_load(spark: SparkSession, landing_dir: str, now: dt.datet
     gallery = Gallery(spark, landing_dir, now)
     landing = gallery.landing("tickets")
     cutoffs = sorted(cutoffs) if cutoffs is not None else monthly_cutoffs(landing)
-    target_schema = gallery.rows("tickets").schema
+    target_schema = spark.createDataFrame([], TICKETS_SCHEMA).schema
     quarantine_schema = "ticket_ref bigint, received_at timestamp_ntz, rules array<string>"
     done = 0
     for cut in cutoffs:

@@ -14,9 +14,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import over_limit, round_to_decimal
+from tessera.functions import round_to_decimal
 from tessera.operators.changes import (
-    blocked_deletes, delete_where, dry_run, expired_children, preview_update, purge_expired, unless_exists,
+    blocked_deletes, delete_where, expired_children, preview_update, purge_expired, unless_exists,
     update_from, update_where,
 )
 from tessera.operators.store import TableStore
@@ -37,18 +37,29 @@ def _seed(store: TableStore, gallery: Gallery, tables: tuple[str, ...]) -> None:
     gallery.release()
 
 
+def _cut(text: str | None, limit: int) -> str | None:
+    """``text`` as the loads store it: an excess over ``limit`` made only of spaces is cut."""
+    return text[:limit] if text is not None and len(text.rstrip(" ")) <= limit else text
+
+
 # ---------------------------------------------------------------------------- point updates
 
-def update_visitor_phone(spark: SparkSession, landing_dir: str, email: str = defaults.VISITOR_EMAIL,
+def update_visitor_phone(spark: SparkSession, landing_dir: str, email: str | None = None,
                          new_phone: str = defaults.NEW_PHONE, store: TableStore | None = None) -> DataFrame:
-    """Set the phone of the visitors whose email equals ``email`` exactly.
+    """Set the phone of the visitors whose email equals ``email`` exactly (by default the
+    address that most visitors hold, the first in order among equals).
 
-    The affected rows are published first as ``visitors_phone_preview``; a new phone over
-    30 characters refuses the change. Returns every visitor after the change.
+    The affected rows are published first as ``visitors_phone_preview``. A new phone over 30
+    characters is cut when its excess is only spaces and otherwise refuses the change. Returns
+    every visitor after the change.
     """
     store = _store(spark, store, "visitor-phone")
     _seed(store, Gallery(spark, landing_dir, defaults.NOW), ("visitors",))
     visitors = store.read("visitors")
+    if email is None:
+        held = visitors.where(F.col("email").isNotNull()).groupBy("email").count()
+        email = next((r["email"] for r in held.orderBy(F.desc("count"), "email").take(1)), None)
+    new_phone = _cut(new_phone, 30)
     hit = F.col("email") == F.lit(email)
     store.commit({"visitors_phone_preview": visitors.where(hit)})
     refused = new_phone is not None and len(new_phone) > 30
@@ -76,6 +87,25 @@ def reprice_ticket_type(spark: SparkSession, landing_dir: str, type_name: str =
     return store.read("ticket_types")
 
 
+def reprice_all_ticket_types(spark: SparkSession, landing_dir: str, factor: Decimal | None = defaults.REPRICE_FACTOR,
+                             store: TableStore | None = None) -> DataFrame:
+    """Multiply the price of every ticket type by ``factor``, rounded to 2 places, ties away
+    from zero; a NULL price stays NULL.
+
+    The whole change is refused when ``factor`` is NULL, a new price does not fit decimal(8,2)
+    or a price of 0 or more would turn negative. Returns all types after.
+    """
+    store = _store(spark, store, "reprice-all")
+    _seed(store, Gallery(spark, landing_dir, defaults.NOW), ("ticket_types",))
+    types = store.read("ticket_types")
+    if factor is not None:
+        price = round_to_decimal(F.col("price") * F.lit(Decimal(factor)), 8, 2)
+        broken = F.col("price").isNotNull() & (price.isNull() | ((F.col("price") >= 0) & (price < 0)))
+        if types.where(broken).isEmpty():
+            store.commit({"ticket_types": update_where(types, {"price": price})})
+    return store.read("ticket_types")
+
+
 # ---------------------------------------------------------------------------- join update
 
 def _shown_in(gallery_tables: dict[str, DataFrame], title: str) -> DataFrame:
@@ -154,9 +184,12 @@ def dry_run_ticket_purge(spark: SparkSession, landing_dir: str, as_of: dt.date =
     store = _store(spark, store, "dry-run")
     g = Gallery(spark, landing_dir, defaults.NOW)
     _seed(store, g, ("tickets", "exhibitions"))
-    before = store.read("tickets")
-    after = purge_expired(before, store.read("exhibitions"), "exhibition_id", "end_date", as_of)
-    return dry_run(before, after)
+    # A purge only removes rows, so it is enough to count the tickets by what happens to them.
+    expired = store.read("exhibitions").where(F.col("end_date") < F.lit(as_of)).select(
+        "exhibition_id", F.lit(True).alias("_expired")).distinct()
+    return store.read("tickets").select("exhibition_id").join(expired, "exhibition_id", "left").agg(
+        F.count(F.lit(1)).alias("rows_before"), F.count_if(F.col("_expired").isNull()).alias("rows_after"),
+        F.count_if("_expired").alias("removed"), F.lit(0).cast("long").alias("added"))
 
 
 def archive_expired_tickets(spark: SparkSession, landing_dir: str, as_of: dt.date = defaults.AS_OF,
@@ -191,7 +224,9 @@ def check_exhibition_delete_restrict(spark: SparkSession, landing_dir: str,
 def add_ticket_type_returning(spark: SparkSession, landing_dir: str, name: str = defaults.NEW_TYPE_NAME,
                               price: Decimal = defaults.NEW_TYPE_PRICE, store: TableStore | None = None) -> DataFrame:
     """Insert one ticket type with the next id and return the inserted row (no row when the
-    insert is refused: NULL, too long or repeated name; NULL, negative or too large price)."""
+    insert is refused: NULL, too long or repeated name; NULL, negative or too large price).
+    A name that is too long only by spaces at its end is cut."""
+    name = _cut(name, 50)
     store = _store(spark, store, "add-type")
     _seed(store, Gallery(spark, landing_dir, defaults.NOW), ("ticket_types",))
     types = store.read("ticket_types")

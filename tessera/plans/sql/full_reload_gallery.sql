@@ -125,7 +125,7 @@ UNION ALL SELECT 'tickets' AS table_name, 'type_ambiguous' AS rule, (SELECT coun
 UNION ALL SELECT 'tickets' AS table_name, 'exhibition_unresolved' AS rule, (SELECT count(*) FILTER (WHERE en = 0) FROM r_tickets)::BIGINT AS n_violations
 UNION ALL SELECT 'tickets' AS table_name, 'exhibition_ambiguous' AS rule, (SELECT count(*) FILTER (WHERE en > 1) FROM r_tickets)::BIGINT AS n_violations
 UNION ALL SELECT 'tickets' AS table_name, 'visit_date_invalid' AS rule, (SELECT count(*) FILTER (WHERE visit IS NULL) FROM r_tickets)::BIGINT AS n_violations
-UNION ALL SELECT 'tickets' AS table_name, 'visit_date_floor' AS rule, (SELECT count(*) FILTER (WHERE visit <= DATE '2026-01-01') FROM r_tickets)::BIGINT AS n_violations),
+UNION ALL SELECT 'tickets' AS table_name, 'visit_date_too_early' AS rule, (SELECT count(*) FILTER (WHERE visit <= DATE '2026-01-01') FROM r_tickets)::BIGINT AS n_violations),
 v AS (SELECT table_name, sum(n_violations) AS v FROM report GROUP BY table_name),
 land AS (
   SELECT 'artists' AS table_name, count(*) AS n FROM d_artists

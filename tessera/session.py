@@ -41,9 +41,10 @@ def shared_dir(spark: SparkSession) -> str:
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        # A folder set with SparkContext.setCheckpointDir, else the catalog's warehouse,
-        # which a cluster also places on shared storage.
-        value = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir", None)
+        value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        # One machine shares all of its folders with itself.
+        value = spark.conf.get("spark.sql.warehouse.dir", None)
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for the cluster")
     return value.rstrip("/")

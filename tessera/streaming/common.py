@@ -28,10 +28,10 @@ def run_exactly_once(stream: DataFrame, store: TableStore, name: str, checkpoint
     """Run ``stream`` through ``handle`` once per micro-batch.
 
     ``handle(batch, store)`` returns (tables, append, meta, cached): the tables to publish,
-    committed together with the batch id under ``<name>_batch``, and the DataFrames it
+    committed together with the batch id of this checkpoint, and the DataFrames it
     persisted, released once the commit is written.
     """
-    key = f"{name}_batch"
+    key = f"{name}_batch {checkpoint}"  # a new checkpoint counts its batches from 0 again
 
     def each(batch: DataFrame, batch_id: int) -> None:
         done = store.meta(key)

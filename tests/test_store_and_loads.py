@@ -1,3 +1,5 @@
+import pytest
+
 from tessera.operators.store import TableStore
 from tessera.plans import loading
 
@@ -13,12 +15,16 @@ def test_store_publishes_tables_together_and_appends(spark):
     assert not store.exists("c")
 
 
-def test_store_compacts_appended_tables(spark):
-    store = TableStore(spark, TableStore.fresh(spark, "test-compact").root, max_file_sets=3)
-    for i in range(7):
+def test_store_compacts_appended_tables_and_refuses_other_columns(spark):
+    store = TableStore.fresh(spark, "test-compact")
+    for i in range(4):
         store.commit({"t": spark.createDataFrame([(i,)], "x int")}, append=("t",))
-    assert sorted(r.x for r in store.read("t").collect()) == list(range(7))
-    assert store.file_sets("t") <= 3
+    assert store.file_sets("t") == 4
+    store.compact("t")
+    with pytest.raises(ValueError):
+        store.commit({"t": spark.createDataFrame([("a",)], "x string")}, append=("t",))
+    assert sorted(r.x for r in store.read("t").collect()) == list(range(4))
+    assert store.file_sets("t") == 1
 
 
 def test_loads_are_repeatable(spark, data_dir):
