@@ -41,6 +41,20 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class Compatible(dict):
+    """Whether merging leaves the boundary between two tokens (left << 32 | right)."""
+
+    def __init__(self, decide, size: int = 250_000):
+        super().__init__()
+        self.decide, self.size = decide, size
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= self.size:
+            self.clear()
+        known = self[pair] = self.decide(pair >> 32, pair & 0xFFFFFFFF)
+        return known
+
+
 class Vocabulary:
     """Tokens, merge ranks and added tokens of a byte-level BPE file of the ``tokenizers`` library."""
 
@@ -65,23 +79,14 @@ class Vocabulary:
                 self.parts[merged], self.rank[merged] = (self.ids[left], self.ids[right]), rank
         self.automaton = ahocorasick.Automaton()
         for token, i in self.ids.items():
-            self.automaton.add_word(token.decode("latin-1"), (len(token) - 1, i))
+            self.automaton.add_word(token.decode("latin-1"), i)
         self.automaton.make_automaton()
         self.shorter = {i: next((self.ids[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ids), None) for token, i in self.ids.items()}
         table = {i: token for token, i in self.ids.items()} | {i: text.encode() for text, i in self.added.items()}
         listed = [table.get(i, b"") for i in range(max(table) + 1)]
         self.bytes = np.frombuffer(b"".join(listed), np.uint8)
         self.offsets = np.concatenate(([0], np.cumsum([len(x) for x in listed])))
-        self.compatible: dict[int, bool] = {}
-
-    def fits(self, left: int, right: int) -> bool:
-        """Whether merging leaves the boundary between the two tokens."""
-        pair = left << 32 | right
-        if (known := self.compatible.get(pair)) is None:
-            if len(self.compatible) > 250_000:
-                self.compatible.clear()
-            known = self.compatible[pair] = self.boundary_stays(left, right)
-        return known
+        self.fits = Compatible(self.boundary_stays)
 
     def boundary_stays(self, left: int, right: int) -> bool:
         # Undo the merges that made the two tokens, latest first. The pieces that then meet at the
@@ -104,24 +109,23 @@ class Vocabulary:
         if (whole := self.ids.get(spelt)) is not None:
             return array("i", (whole,)).tobytes()
         text = spelt.decode("latin-1")
-        longest: list[int | None] = [None] * (len(text) + 1)
-        for end, (before, token) in self.automaton.iter(text):
-            longest[end - before] = token  # later ends are longer
+        size, shorter, fits, search = self.size, self.shorter, self.fits, self.automaton.iter_long
         ids: list[int] = []
         given_up = set()
-        at, token = 0, longest[0]
+        at, token = 0, next(search(text))[1]
         while at < len(text):
-            while token is not None and (at + self.size[token] in given_up or ids and not self.fits(ids[-1], token)):
-                token = self.shorter[token]
+            while token is not None and (ids and not fits[ids[-1] << 32 | token] or given_up and at + size[token] in given_up):
+                token = shorter[token]
             if token is not None:
                 ids.append(token)
-                at += self.size[token]
-                token = longest[at]
+                at += size[token]
+                # Every byte is a token, so the first match begins here.
+                token = next(search(text, at))[1] if at < len(text) else None
             elif ids:
                 given_up.add(at)
                 last = ids.pop()
-                at -= self.size[last]
-                token = self.shorter[last]
+                at -= size[last]
+                token = shorter[last]
             else:
                 raise ValueError("the vocabulary lacks a byte of the text")
         return array("i", ids).tobytes()
@@ -149,14 +153,13 @@ class Remembered(dict):
 class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.word = Remembered(vocabulary.encode_word)
-        self.chunk = Remembered(self.split)
+        self.known = Remembered(self.split)
         self.added = re.compile("(" + "|".join(re.escape(x) for x in sorted(vocabulary.added, key=len, reverse=True)) + ")") if vocabulary.added else None
 
     def split(self, text: str) -> bytes:
         words = WORDS.findall(text)
-        # A single word is remembered by whoever asked for it.
-        return self.vocabulary.encode_word(words[0]) if len(words) == 1 else b"".join(map(self.word.__getitem__, words))
+        # A word on its own is not split further, so chunks and words are remembered together.
+        return self.vocabulary.encode_word(text) if len(words) == 1 else b"".join(map(self.known.__getitem__, words))
 
     def encode(self, text: str) -> bytes:
         if self.added and self.added.search(text):
@@ -164,7 +167,7 @@ class Encoder:
         return self.encode_plain(text)
 
     def encode_plain(self, text: str) -> bytes:
-        return b"".join(map(self.chunk.__getitem__, CHUNKS.findall(text)))
+        return b"".join(map(self.known.__getitem__, CHUNKS.findall(text)))
 
 
 _encoders: dict[int, Encoder] = {}
