@@ -201,7 +201,8 @@ def encode(text: Column, definition: str) -> Column:
             parts.append(list_of(pa.int32(), np.frombuffer(b"".join(ids), "<i4"), [len(x) // 4 for x in ids]))
         return pa.concat_arrays(parts)
 
-    return encoded(text)
+    # Otherwise Spark would encode once for the ids and once more for what is made from them.
+    return encoded.asNondeterministic()(text)
 
 
 def decode(ids: Column, definition: str) -> Column:
