@@ -39,8 +39,9 @@ class WordEncoder:
     its normalizer and splitter; everything else goes through all of them.
     """
 
-    #: Latin letters, then marks that neither begin a contraction nor an added token.
-    PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=?@\[-`{-~]*)")
+    LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+    #: Marks that neither begin a contraction nor an added token.
+    MARKS = r'''!"#$%&()*+,-./:;=?@[\]^_`{|}~'''
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -54,8 +55,9 @@ class WordEncoder:
         self.words, self.plain = Remembered(self.ask, 100_000), Remembered(self.ask_model, 300_000)
 
     def ask(self, word: str) -> bytes:
-        if plain := self.PLAIN.fullmatch(word):
-            letters, marks = plain.groups()
+        letters = word.rstrip(self.MARKS)
+        if letters.isascii() and letters.isalpha() or self.LETTERS.fullmatch(letters):
+            marks = word[len(letters):]
             return self.plain[letters.lower()] + (self.plain[marks] if marks else b"")
         return array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes() if word else b""
 
