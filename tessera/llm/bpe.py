@@ -157,6 +157,8 @@ class Encoder:
         self.added = re.compile("(" + "|".join(re.escape(x) for x in sorted(vocabulary.added, key=len, reverse=True)) + ")") if vocabulary.added else None
 
     def split(self, text: str) -> bytes:
+        if text.removeprefix(" ").isalpha():  # letters after at most one space are a single word
+            return self.vocabulary.encode_word(text)
         words = WORDS.findall(text)
         # A word on its own is not split further, so chunks and words are remembered together.
         return self.vocabulary.encode_word(text) if len(words) == 1 else b"".join(map(self.known.__getitem__, words))
