@@ -5,6 +5,9 @@ it occurs). Each arrival falls into one of 64 registers, and a register keeps th
 first; a shingle stops once its next arrival is later than every register's first. Two texts agree
 in a register with the probability of their probability-Jaccard similarity. Bands of registers
 propose pairs, and the similarity of the whole texts confirms them.
+
+A band first compares its members with a few of them only. Where that leaves several groups, as
+among pages of one template, the members are looked up again by their rarest shingles.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from tessera.session import ensure_checkpoint_dir
 
 SHINGLE, REGISTERS, BAND = 5, 64, 4
 EMPTY = np.uint64(2**64 - 1)
+#: Bits of a shingle under which its occurrences are counted.
+SLOT_BITS = 20
 
 
 def weighted_shingles(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -112,6 +117,74 @@ def similarity_of(left, right):
     return compare(left, right)
 
 
+def slots_of(text):
+    """The slot of each distinct shingle of a text."""
+    @F.arrow_udf("array<int>")
+    def slots(column: pa.Array) -> pa.Array:
+        value, doc, _ = weighted_shingles(*word_hashes(*arrays.text_bytes(column)))
+        order = np.argsort(doc, kind="stable")
+        ends = np.searchsorted(doc[order], np.arange(len(column) + 1))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((value[order] >> np.uint64(64 - SLOT_BITS)).astype(np.int32)))
+
+    return slots(text)
+
+
+def rarest_first(value: np.ndarray, doc: np.ndarray, weight: np.ndarray, seen: np.ndarray, most: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rarest shingles of each text: hash, text and ``odds``, the weight of all rarer shingles of
+    the text over the weight of the others. Shingles with odds above ``most`` are left out.
+
+    Two texts have no shingle in common before the rarest common one, so their similarity is at most
+    1 / (1 + its odds in one + its odds in the other).
+    """
+    order = np.lexsort((value, seen[value >> np.uint64(64 - SLOT_BITS)], doc))
+    value, doc, weight = value[order], doc[order], weight[order]
+    before = np.cumsum(weight) - weight
+    first = np.searchsorted(doc, doc)
+    before = before - before[first]
+    odds = before / (np.bincount(doc, weight)[doc] - before) if len(doc) else np.zeros(0)
+    kept = odds <= most
+    return value[kept], doc[kept], odds[kept]
+
+
+def rarest_of(text, seen: np.ndarray, most: float):
+    @F.arrow_udf("array<struct<shingle:long,odds:double>>")
+    def rarest(column: pa.Array) -> pa.Array:
+        value, doc, odds = rarest_first(*weighted_shingles(*word_hashes(*arrays.text_bytes(column))), seen, most)
+        ends = np.searchsorted(doc, np.arange(len(column) + 1))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(value.view(np.int64)), pa.array(odds)], ["shingle", "odds"]))
+
+    return rarest(text)
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The ``a``-``b`` pairs whose texts have at least the similarity ``least``."""
+    left = texts.select(F.col("doc").alias("a"), F.col("text").alias("a_text"))
+    right = texts.select(F.col("doc").alias("b"), F.col("text").alias("b_text"))
+    return pairs.join(right, "b").join(left, "a").where(similarity_of("a_text", "b_text") >= least).select("a", "b")
+
+
+def links_between_groups(banded: DataFrame, links: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links between members of a band that ``links`` leave in different groups."""
+    roots = components(links).withColumnRenamed("node", "doc")
+    members = banded.join(roots, "doc", "left").select("band", "doc", F.coalesce("root", "doc").alias("root"))
+    bands = members.groupBy("band", "root").count().groupBy("band").agg(F.sum("count").alias("size"), F.count("*").alias("groups"), F.max_by("root", "count").alias("main"))
+    # Up to three members have all been compared. Of two groups, at least one is not the main one.
+    split = members.join(bands.where("size > 3 and groups > 1"), "band").groupBy("doc", "root").agg(F.max(F.col("root") != F.col("main")).alias("apart"))
+    texts = texts.join(split, "doc").checkpoint()
+
+    seen = np.zeros(1 << SLOT_BITS, np.int64)
+    counts = texts.select(F.explode(slots_of("text")).alias("slot")).groupBy("slot").count().where("count > 1").toArrow()
+    seen[counts["slot"].to_numpy()] = counts["count"].to_numpy()
+    most = 1 / least - 1 + 1e-9
+    rare = texts.select("doc", "root", "apart", F.inline(rarest_of("text", seen, most))).checkpoint()
+    one = rare.where("apart").select("shingle", F.col("doc").alias("a"), F.col("root").alias("a_root"), F.col("odds").alias("a_odds"))
+    other = rare.select("shingle", F.col("doc").alias("b"), F.col("root").alias("b_root"), F.col("odds").alias("b_odds"))
+    # The odds of a pair add up to ``most`` at best, so one of them is at most half of it.
+    near = (F.col("a_root") != F.col("b_root")) & (F.col("a_odds") + F.col("b_odds") <= most)
+    pairs = one.where(F.col("a_odds") <= most / 2).join(other, "shingle").where(near).union(one.join(other.where(F.col("b_odds") <= most / 2), "shingle").where(near))
+    return confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), texts, least)
+
+
 def components(links: DataFrame) -> DataFrame:
     """The least node (``root``) that each linked node (``node``) reaches over ``a``-``b`` links.
 
@@ -149,14 +222,14 @@ def group_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     firsts = members.groupBy("h1", "h2").agg(F.min("doc").alias("first")).checkpoint()
 
     texts = wordy.join(firsts.select(F.col("first").alias("doc")).distinct(), "doc", "left_semi").repartition(partitions, "doc")
-    banded = texts.select("doc", F.explode(bands_of("text")).alias("band")).checkpoint()
-    # Each band links its members to its first and its last one, never to each other.
-    hubs = banded.groupBy("band").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    pairs = banded.join(hubs, "band").select(F.col("doc").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
+    banded = texts.select("doc", F.length("text").alias("length"), F.explode(bands_of("text")).alias("band")).checkpoint()
+    # Each band compares its members with its first, last and shortest one, not with each other. Pages
+    # that share no more than a template resemble the shortest one if they resemble any.
+    hubs = banded.groupBy("band").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.min(F.struct("length", "doc")).alias("short")).where("low < high")
+    pairs = banded.join(hubs, "band").select(F.col("doc").alias("a"), F.explode(F.array("low", "high", "short.doc")).alias("b")).where("a != b")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    left = texts.select(F.col("doc").alias("a"), F.col("text").alias("a_text"))
-    right = texts.select(F.col("doc").alias("b"), F.col("text").alias("b_text"))
-    links = pairs.join(right, "b").join(left, "a").where(similarity_of("a_text", "b_text") >= least).select("a", "b")
+    links = confirmed(pairs, texts, least).checkpoint()
+    links = links.union(links_between_groups(banded, links, texts, least))
 
     roots = components(links)
     groups = firsts.join(roots.withColumnRenamed("node", "first"), "first", "left").select("h1", "h2", F.col("first").alias("exact_of"), F.coalesce("root", "first").alias("group_id"))

@@ -99,6 +99,39 @@ def test_groups_of_near_copies(spark):
     assert kept.columns == table.columns and kept.count() == len({find(i) for i in range(len(rows))}) + 1
 
 
+def test_near_copies_among_pages_of_one_template(spark):
+    draw = np.random.default_rng(8)
+    template, texts = list(draw.choice(WORDS, 300)), []
+    own = lambda n: [f"p{i}" for i in draw.integers(0, 10**9, n)]
+    for _ in range(500):
+        texts.append(template + own(int(draw.integers(42, 60))))
+    for _ in range(100):
+        page = template + own(50)
+        texts += [page, page[:-10] + own(10)]
+    order = draw.permutation(len(texts))
+    table = spark.createDataFrame([(int(i), " ".join(texts[k])) for i, k in enumerate(order)], "doc_id long, text string")
+    place = np.argsort(order)
+    expected = {int(i): int(i) for i in place[:500]}
+    for i, j in place[500:].reshape(-1, 2).tolist():
+        expected[i] = expected[j] = min(i, j)
+    assert {r.doc_id: r.group_id for r in near_copies.group_copies(table).collect()} == expected
+
+
+def test_rarest_shingles_bound_the_similarity():
+    draw = np.random.default_rng(9)
+    seen = draw.integers(0, 5, 1 << near_copies.SLOT_BITS)
+    for _ in range(200):
+        value = draw.integers(1, 2**63, 30, dtype=np.uint64)
+        a, b = (np.sort(draw.choice(30, 26, replace=False)) for _ in range(2))
+        x, y = draw.integers(1, 4, 26), draw.integers(1, 4, 26)
+        order = np.argsort(value)
+        value = value[order]
+        found, doc, odds = near_copies.rarest_first(np.concatenate((value[a], value[b])), np.repeat([0, 1], 26), np.concatenate((x, y)), seen, np.inf)
+        one, other = (dict(zip(found[doc == i].tolist(), odds[doc == i].tolist(), strict=True)) for i in (0, 1))
+        bound = max(1 / (1 + one[v] + other[v]) for v in one.keys() & other.keys())
+        assert near_copies.similarity(value[a], x, value[b], y) <= bound + 1e-9
+
+
 def test_no_documents(spark):
     assert near_copies.group_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
