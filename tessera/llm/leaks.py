@@ -1,15 +1,12 @@
 """Benchmark items that occur in documents.
 
-A word run of a document that shares five words in a row with an item marks where a window of the
-item's size would lie. The window's SimHash is looked up among the items' fingerprints through
-several blocks of bits: two fingerprints within the radius agree in at least one block, so none is
-missed. The share of the item's five-word shingles, weighted by their count, that the window holds
-then decides.
+The five-word shingles that a document has in common with an item tell how much of the item it can
+hold at most. Where that is enough, each of them marks where a window of the item's size would lie.
+The share of the item's shingles, weighted by their count, that the window holds then decides.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +18,6 @@ from tessera.llm import arrays
 from tessera.llm.repeats import expand
 
 SHINGLE = 5
-#: Fingerprints of 64 bits within this distance are compared; one more block than that is indexed.
-RADIUS = 11
 #: Items that travel with one pass over the documents.
 ITEMS_A_PASS = 20_000
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -38,15 +33,6 @@ def shingles(words: np.ndarray, size: int = SHINGLE) -> np.ndarray:
     return arrays.Rolling(words).windows(min(size, max(1, len(words)))) if len(words) else words
 
 
-def fingerprints(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """SimHash of each (non-empty) word range, every word counting once per occurrence."""
-    flat = words[expand(start, end)]
-    bits = np.unpackbits(flat.view(np.uint8).reshape(-1, 8), axis=1)
-    first = np.cumsum(end - start) - (end - start)
-    ones = np.add.reduceat(bits, first, axis=0, dtype=np.int32)
-    return np.packbits(2 * ones > (end - start)[:, None], axis=1).view(np.uint64).ravel()
-
-
 @dataclass
 class Items:
     ids: list[int]
@@ -55,48 +41,56 @@ class Items:
     def __post_init__(self):
         self.size = np.array([len(w) for w in self.words])
         self.shingles = [np.unique(shingles(w), return_counts=True) for w in self.words]
-        place = defaultdict(set)
-        for words in self.words:
-            for at, value in enumerate(shingles(words).tolist()):
-                place[value].add((at, len(words)))
-        self.places = {k: sorted(v) for k, v in place.items()}
-        self.known = np.array(sorted(self.places), np.uint64)
+        self.total = np.array([counts.sum() for _, counts in self.shingles])
+        # The items of each shingle, side by side, with its count in them.
+        keys = np.concatenate([keys for keys, _ in self.shingles])
+        order = np.argsort(keys, kind="stable")
+        self.item = np.repeat(np.arange(len(self.words)), [len(keys) for keys, _ in self.shingles])[order]
+        self.count = np.concatenate([counts for _, counts in self.shingles])[order]
+        self.known, first = np.unique(keys[order], return_index=True)
+        self.first = np.append(first, len(keys))
         self.filter = np.zeros(1 << 20, bool)
         self.filter[self.known >> np.uint64(44)] = True
-        self.prints = np.concatenate([fingerprints(w, np.array([0]), np.array([len(w)])) for w in self.words])
-        cut = [round(i * 64 / (RADIUS + 1)) for i in range(RADIUS + 2)]
-        self.blocks = [(np.uint64(a), np.uint64((1 << (b - a)) - 1)) for a, b in zip(cut, cut[1:])]
-        self.index: list[dict[int, list[int]]] = []
-        for shift, mask in self.blocks:
-            rows = defaultdict(list)
-            for i, value in enumerate((self.prints >> shift & mask).tolist()):
-                rows[value].append(i)
-            self.index.append({k: np.array(v) for k, v in rows.items()})
-
-    def within_radius(self, value: np.uint64) -> np.ndarray:
-        near = np.unique(np.concatenate([rows.get(int(value >> shift & mask), np.zeros(0, int)) for rows, (shift, mask) in zip(self.index, self.blocks, strict=True)]).astype(int))
-        return near[np.bitwise_count(self.prints[near] ^ value) <= RADIUS]
 
     def find(self, words: np.ndarray, least: float) -> list[dict]:
         """Items in one document with their best window; positions count words."""
-        seeds: set[tuple[int, int]] = set()
+        places, numbers = [np.zeros(0, int)], [np.zeros(0, int)]
         for size in {SHINGLE, *self.size[self.size < SHINGLE].tolist()}:
             if len(words) < size:
                 continue
-            values = arrays.Rolling(words).windows(size)
-            maybe = np.flatnonzero(self.filter[values >> np.uint64(44)])
-            maybe = maybe[np.isin(values[maybe], self.known)]
-            for at, value in zip(maybe.tolist(), values[maybe].tolist(), strict=True):
-                seeds.update((max(0, at - place), min(len(words), max(0, at - place) + n)) for place, n in self.places[value])
-        best: dict[int, dict] = {}
-        if seeds:
-            start, end = np.array(sorted(seeds)).T
-            for a, b, value in zip(start.tolist(), end.tolist(), fingerprints(words, start, end), strict=True):
-                for i in self.within_radius(value).tolist():
-                    share = self.share(i, words[a:b])
-                    if share >= least and share > best.get(i, {"similarity": 0})["similarity"]:
-                        best[i] = {"item_id": self.ids[i], "start": a, "end": b, "similarity": share}
-        return [best[i] for i in sorted(best)]
+            own = arrays.Rolling(words).windows(size)
+            maybe = np.flatnonzero(self.filter[own >> np.uint64(44)])
+            if len(maybe):
+                number = np.minimum(np.searchsorted(self.known, own[maybe]), len(self.known) - 1)
+                known = self.known[number] == own[maybe]
+                places.append(maybe[known])
+                numbers.append(number[known])
+        at, number = np.concatenate(places), np.concatenate(numbers)
+        if not len(at):
+            return []
+        common = np.unique(number)
+        rows = expand(self.first[common], self.first[common + 1])
+        held = np.bincount(self.item[rows], self.count[rows], len(self.ids))
+        best = [self.best_window(i, words, at, self.known[number]) for i in np.flatnonzero((held > 0) & (held / self.total >= least)).tolist()]
+        return [found for found in best if found["similarity"] >= least]
+
+    def best_window(self, item: int, words: np.ndarray, at: np.ndarray, value: np.ndarray) -> dict:
+        """The first of the best windows that put a shingle of the document where the item has it."""
+        own = shingles(self.words[item])
+        order = np.argsort(own, kind="stable")
+        low, high = (np.searchsorted(own[order], value, side) for side in ("left", "right"))
+        found = high > low
+        place = order[expand(low[found], high[found])]
+        starts = np.unique(np.maximum(0, np.repeat(at[found], (high - low)[found]) - place))
+        best = {"similarity": 0.0}
+        for start in starts.tolist():
+            end = min(len(words), start + int(self.size[item]))
+            share = self.share(item, words[start:end])
+            if share > best["similarity"]:
+                best = {"item_id": self.ids[item], "start": start, "end": end, "similarity": share}
+            if share == 1:
+                break
+        return best
 
     def share(self, item: int, window: np.ndarray) -> float:
         keys, counts = self.shingles[item]

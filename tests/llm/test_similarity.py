@@ -54,6 +54,21 @@ def test_leaked_items_are_found(spark):
     assert leaks.find_leaks(table, listed.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_trimmed_and_edited_items_are_found(spark):
+    draw = np.random.default_rng(10)
+    filler = lambda n: [f"f{i}" for i in draw.integers(0, 10**6, n)]
+    items = [[f"i{i}" for i in draw.integers(0, 10**6, 59)] for _ in range(60)]
+    docs, expected = [], {}
+    for i, item in enumerate(items):
+        # 55 shingles: 48 words hold 44 of them, a changed word inside costs five, 47 words hold 43.
+        for words, share in ((item[:48], 44), (item[11:], 44), ([*item[:20], "new", *item[21:]], 50), ([*item[:20], "new", *item[21:40], "new", *item[41:]], 45), (item[:47], 43)):
+            expected[len(docs)] = [(i, share / 55)] if share >= 44 else []
+            docs.append(" ".join(filler(30) + words + filler(70)))
+    table = spark.createDataFrame([*enumerate(docs)], "doc_id long, text string")
+    listed = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    assert {r.doc_id: [(x.item_id, x.similarity) for x in r.leaks] for r in leaks.find_leaks(table, listed).collect()} == expected
+
+
 def counted(text):
     words = text.lower().split()
     return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4)))
