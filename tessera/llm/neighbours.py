@@ -1,6 +1,7 @@
 """Nearest neighbours by collision counting over single projections.
 
-Vectors and queries are dealt into blocks, and each pair of blocks is one task. The task keeps one
+Vectors of similar length and queries are dealt into blocks, and each pair of blocks is one task. A
+much longer vector would make the others of its block look alike. The task keeps one
 sorted array for each projection. A query opens a window around its own value in every array and
 counts how often a vector lies inside. While too few vectors collide often enough, all windows
 widen (virtual rehashing: nothing is hashed anew, the windows only take in more of the arrays).
@@ -112,12 +113,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
         return table.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector")).where(F.col("id").isNotNull() & usable(F.col("vector"))).withColumn("size", F.size("vector"))
 
     data, asked = rows(vectors), rows(queries)
-    parts, query_parts = data.count() // block + 1, asked.count() // query_block + 1
-    deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    keys = ["size", "part", "query_part"]
-    data = data.withColumn("part", deal(parts)).withColumn("query_part", every(query_parts))
-    asked = asked.withColumn("query_part", deal(query_parts)).withColumn("part", every(parts))
+    # The nearest power of two to the length; rounding keeps vectors of unit length together.
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    data = data.withColumn("band", F.coalesce(F.round(F.log2(length)).cast("int"), F.lit(-(2**31))))
+    bands = data.groupBy("size", "band").agg(F.floor(F.count("*") / block + 1).alias("parts"))
+    query_parts = asked.count() // query_block + 1
+    deal = lambda n: F.pmod(F.xxhash64("id"), n)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), (n - 1).cast("long")))
+    keys = ["size", "band", "part", "query_part"]
+    data = data.join(F.broadcast(bands.toDF("size", "band", "parts")), ["size", "band"]).withColumn("part", deal(F.col("parts"))).withColumn("query_part", every(F.lit(query_parts)))
+    asked = asked.withColumn("query_part", deal(F.lit(query_parts))).join(F.broadcast(bands.toDF("size", "band", "parts")), "size").withColumn("part", every(F.col("parts")))
     found = data.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(partial(search_blocks, k=k), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -34,6 +34,18 @@ def test_neighbours_reach_the_recall(spark):
     assert neighbours.nearest(table.where("vec_id in (0, 1, 5080)"), table.where("vec_id = 0")).count() == 1
 
 
+def test_few_long_vectors_do_not_hide_neighbours(spark):
+    draw = np.random.default_rng(11)
+    vectors = draw.normal(size=(8000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[:3] *= [[6], [10], [30]]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    asked = range(50, 8000, 100)
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(table, table.where("vec_id % 100 = 50")).collect()}
+    hits = sum((q, int(i)) in found for q in asked for i in [i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:20])
+    assert hits / (20 * len(asked)) >= 0.9
+
+
 def test_leaked_items_are_found(spark):
     draw = np.random.default_rng(4)
     items = [" ".join(draw.choice(WORDS, n)) for n in (15, 30, 45, 59)]
