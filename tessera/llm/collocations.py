@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tessera.llm.arrays import BYTE_VALUES, Rolling, mix, slices, text_bytes
 from tessera.session import shared_dir
 
-SLICE_BYTES = 1 << 21
 SCALE = 1_000_000
 #: The sieve has a fixed size, whatever it holds. A full one lets more phrases through to be counted.
 SIEVE_SLOTS = 1 << 19
@@ -75,7 +74,7 @@ def hash_text(text: str) -> int:
 def read_words(batches: Iterable[pa.RecordBatch]) -> Iterator[Words]:
     for batch in batches:
         data, offsets = text_bytes(batch["text"])
-        for low, high in slices(offsets, SLICE_BYTES):
+        for low, high in slices(offsets):
             yield Words(data[offsets[low]:offsets[high]], offsets[low:high + 1], batch["lang"].slice(low, high - low))
 
 
