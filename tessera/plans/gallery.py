@@ -1,9 +1,9 @@
 """Preparing and loading the eleven gallery tables from their landing rows.
 
-Every ``prepare_<table>`` returns the table's prepared rows (typed, with surrogate keys,
-natural keys resolved) together with one violation count per rule. ``load`` writes a
-prepared table to a :class:`~tessera.operators.store.TableStore` only when every count is
-zero, so a bad batch writes nothing, as a constrained database would refuse it.
+``read_batch`` gives a table's distinct rows with natural keys resolved and the rules they must
+pass, and ``prepare`` turns them into typed rows with surrogate keys and one violation count per
+rule. ``load`` writes a prepared table to a :class:`~tessera.operators.store.TableStore` only when
+every count is zero, so a bad batch writes nothing, as a constrained database would refuse it.
 
 Repeated landing rows count once; ids run 1..n in a fixed order of the row's own values,
 so a rerun on the same input gives the same rows and ids whatever the partitioning.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import contextvars
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -115,9 +116,31 @@ class Prepared:
     violations: DataFrame
 
 
-def _length_rules(table: str, cols: dict[str, int] | None = None) -> list[Rule]:
-    limits = cols if cols is not None else TEXT_LIMITS.get(table, {})
-    return [Rule(f"{c}_too_long", over_limit(c, n)) for c, n in limits.items()]
+@dataclass
+class Batch:
+    """The distinct landing rows of one table, natural keys resolved, before they are judged.
+
+    ``unique`` names the columns whose values, taken together, may not repeat, and ``as_stored``
+    turns landing values into stored ones once the rows have their ids.
+    """
+
+    table: str
+    rows: DataFrame
+    rules: list[Rule]
+    unique: tuple[str, ...] = ()
+    as_stored: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    @property
+    def unique_rule(self) -> str:
+        return f"{self.unique[0]}_not_unique" if len(self.unique) == 1 else "pair_not_unique"
+
+    def with_ids(self, rows: DataFrame) -> DataFrame:
+        """The table's own ids; bridge tables have none."""
+        return assign_dense_ids(rows, ID_ORDER[self.table], ID_COLUMNS[self.table]) if self.table in ID_COLUMNS else rows
+
+
+def _length_rules(table: str) -> list[Rule]:
+    return [Rule(f"{c}_too_long", over_limit(c, n)) for c, n in TEXT_LIMITS.get(table, {}).items()]
 
 
 def _null_rules(table: str) -> list[Rule]:
@@ -129,10 +152,6 @@ def _fit_text(df: DataFrame, table: str) -> DataFrame:
     return df.withColumns({c: fit_to_limit(c, n) for c, n in limits.items() if c in df.columns})
 
 
-def _unique_rule(df: DataFrame, name: str, cols: list[str]) -> tuple[str, Column]:
-    return name, repeated_key_rows(df, cols)
-
-
 # DataFrames persisted while a Gallery prepares tables, so that it can release them.
 _CACHED: contextvars.ContextVar[list | None] = contextvars.ContextVar("tessera_cached", default=None)
 
@@ -149,59 +168,31 @@ def _persist(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------------- parents
 
-def prepare_entity(landing: DataFrame, table: str, extra_rules: list[Rule] = (),
-                   transform=None, unique_keys: tuple[str, ...] = ()) -> Prepared:
-    """Shared path of the six entity tables: distinct rows, ids, rules, stored forms."""
-    rows = _persist(landing.distinct())
-    rules = _null_rules(table) + _length_rules(table) + list(extra_rules)
-    extra = [_unique_rule(rows, f"{k}_not_unique", [k]) for k in unique_keys]
-    violations = count_violations(rows, rules, table, extra)
-    ided = assign_dense_ids(rows, ID_ORDER[table], ID_COLUMNS[table])
-    if transform is not None:
-        ided = transform(ided)
-    prepared = _fit_text(ided, table).select(*TARGET_COLUMNS[table])
-    return Prepared(table, prepared, violations)
-
-
-def prepare_artists(artists: DataFrame) -> Prepared:
-    rules = [Rule("birth_date_invalid", F.col("birth_date").isNotNull() & parse_iso_date("birth_date").isNull()),
-             Rule("death_date_invalid", F.col("death_date").isNotNull() & parse_iso_date("death_date").isNull())]
-    return prepare_entity(artists, "artists", rules, lambda d: d.withColumns(
-        {"birth_date": parse_iso_date("birth_date"), "death_date": parse_iso_date("death_date")}))
-
-
-def prepare_artworks(artworks: DataFrame) -> Prepared:
-    return prepare_entity(artworks, "artworks")
-
-
-def prepare_exhibitions(exhibitions: DataFrame) -> Prepared:
-    rules = [Rule("start_date_floor", ~(F.col("start_date") > F.lit(DATE_FLOOR)))]
-    return prepare_entity(exhibitions, "exhibitions", rules, unique_keys=("title",))
-
-
-def prepare_employees(employees: DataFrame) -> Prepared:
-    return prepare_entity(employees, "employees", unique_keys=("email",))
-
-
-def prepare_visitors(visitors: DataFrame) -> Prepared:
-    return prepare_entity(visitors, "visitors", unique_keys=("email",))
+# Rules beyond required values and lengths, and values that are stored in another type.
+ENTITY_RULES = {
+    "artists": lambda: [Rule(f"{c}_invalid", F.col(c).isNotNull() & parse_iso_date(c).isNull()) for c in ("birth_date", "death_date")],
+    "exhibitions": lambda: [Rule("start_date_floor", ~(F.col("start_date") > F.lit(DATE_FLOOR)))],
+    "ticket_types": lambda: [Rule("price_negative", F.col("price") < 0),
+                             Rule("price_does_not_fit", F.col("price").isNotNull() & round_to_decimal("price", 8, 2).isNull())],
+}
+STORED_VALUES = {
+    "artists": lambda: {c: parse_iso_date(c) for c in ("birth_date", "death_date")},
+    "ticket_types": lambda: {"price": round_to_decimal("price", 8, 2)},
+}
+ENTITY_UNIQUE = {"exhibitions": "title", "employees": "email", "visitors": "email", "ticket_types": "type_name"}
 
 
-def prepare_ticket_types(ticket_types: DataFrame) -> Prepared:
-    rules = [Rule("price_negative", F.col("price") < 0),
-             Rule("price_does_not_fit", F.col("price").isNotNull() & round_to_decimal("price", 8, 2).isNull())]
-    return prepare_entity(ticket_types, "ticket_types", rules,
-                          lambda d: d.withColumn("price", round_to_decimal("price", 8, 2)),
-                          unique_keys=("type_name",))
+def entity_batch(landing: DataFrame, table: str) -> Batch:
+    """Batch of one of the six tables without parents."""
+    rules = _null_rules(table) + _length_rules(table) + ENTITY_RULES.get(table, list)()
+    unique = (ENTITY_UNIQUE[table],) if table in ENTITY_UNIQUE else ()
+    values = STORED_VALUES.get(table, dict)()
+    return Batch(table, landing.distinct(), rules, unique, lambda rows: _fit_text(rows.withColumns(values) if values else rows, table))
 
 
 # ---------------------------------------------------------------------------- children
 
-def _pair_rule(rows: DataFrame, a: str, b: str) -> tuple[str, Column]:
-    return "pair_not_unique", repeated_key_rows(rows, [a, b])
-
-
-def prepare_artist_artworks(credits: DataFrame, artists: DataFrame, artworks: DataFrame) -> Prepared:
+def artist_artworks_batch(credits: DataFrame, artists: DataFrame, artworks: DataFrame) -> Batch:
     """Credits by artist name and artwork title. The artist matches on last name, and on
     first name as well when the credit gives one."""
     rows = credits.distinct()
@@ -214,40 +205,31 @@ def prepare_artist_artworks(credits: DataFrame, artists: DataFrame, artworks: Da
         "_artist_n": F.when(named, F.col("_n_full")).otherwise(F.col("_n_last")),
     })
     resolved = resolve_key(resolved, artworks, {"artwork_title": "title"}, "artwork_id", "artwork_id", "_artwork_n")
-    resolved = _persist(resolved)
     rules = [Rule("artist_unresolved", F.col("_artist_n") == 0),
              Rule("artist_ambiguous", F.col("_artist_n") > 1),
              Rule("artwork_unresolved", F.col("_artwork_n") == 0),
              Rule("artwork_ambiguous", F.col("_artwork_n") > 1)]
-    violations = count_violations(resolved, rules, "artist_artworks",
-                                  [_pair_rule(resolved, "artist_id", "artwork_id")])
-    return Prepared("artist_artworks", resolved.select(*TARGET_COLUMNS["artist_artworks"]), violations)
+    return Batch("artist_artworks", resolved, rules, ("artist_id", "artwork_id"))
 
 
-def prepare_exhibition_artworks(shows: DataFrame, exhibitions: DataFrame, artworks: DataFrame) -> Prepared:
-    rows = shows.distinct()
-    resolved = resolve_key(rows, exhibitions, {"exhibition_title": "title"}, "exhibition_id", "exhibition_id", "_ex_n")
-    resolved = _persist(resolve_key(resolved, artworks, {"artwork_title": "title"}, "artwork_id", "artwork_id", "_aw_n"))
+def exhibition_artworks_batch(shows: DataFrame, exhibitions: DataFrame, artworks: DataFrame) -> Batch:
+    resolved = resolve_key(shows.distinct(), exhibitions, {"exhibition_title": "title"}, "exhibition_id", "exhibition_id", "_ex_n")
+    resolved = resolve_key(resolved, artworks, {"artwork_title": "title"}, "artwork_id", "artwork_id", "_aw_n")
     rules = [Rule("exhibition_unresolved", F.col("_ex_n") != 1),
              Rule("artwork_unresolved", F.col("_aw_n") != 1)]
-    violations = count_violations(resolved, rules, "exhibition_artworks",
-                                  [_pair_rule(resolved, "exhibition_id", "artwork_id")])
-    return Prepared("exhibition_artworks", resolved.select(*TARGET_COLUMNS["exhibition_artworks"]), violations)
+    return Batch("exhibition_artworks", resolved, rules, ("exhibition_id", "artwork_id"))
 
 
-def prepare_exhibition_employees(staffing: DataFrame, exhibitions: DataFrame, employees: DataFrame) -> Prepared:
-    rows = staffing.distinct()
-    resolved = resolve_key(rows, exhibitions, {"exhibition_title": "title"}, "exhibition_id", "exhibition_id", "_ex_n")
-    resolved = _persist(resolve_key(resolved, employees, {"employee_email": "email"}, "employee_id", "employee_id", "_em_n"))
+def exhibition_employees_batch(staffing: DataFrame, exhibitions: DataFrame, employees: DataFrame) -> Batch:
+    resolved = resolve_key(staffing.distinct(), exhibitions, {"exhibition_title": "title"}, "exhibition_id", "exhibition_id", "_ex_n")
+    resolved = resolve_key(resolved, employees, {"employee_email": "email"}, "employee_id", "employee_id", "_em_n")
     rules = [Rule("exhibition_unresolved", F.col("_ex_n") != 1),
              Rule("employee_unresolved", F.col("_em_n") != 1),
              Rule("role_null", F.col("role").isNull()),
              Rule("role_not_allowed", ~F.col("role").isin(*STAFF_ROLES)),
              Rule("role_too_long", over_limit("role", 100))]
-    violations = count_violations(resolved, rules, "exhibition_employees",
-                                  [_pair_rule(resolved, "exhibition_id", "employee_id")])
-    rows_out = _fit_text(resolved, "exhibition_employees").select(*TARGET_COLUMNS["exhibition_employees"])
-    return Prepared("exhibition_employees", rows_out, violations)
+    return Batch("exhibition_employees", resolved, rules, ("exhibition_id", "employee_id"),
+                 lambda rows: _fit_text(rows, "exhibition_employees"))
 
 
 def restoration_cost(cost: str | Column = "cost") -> Column:
@@ -255,20 +237,16 @@ def restoration_cost(cost: str | Column = "cost") -> Column:
     return parse_decimal_text(cost, 10, 2)
 
 
-def prepare_restorations(restorations: DataFrame, artworks: DataFrame) -> Prepared:
-    rows = restorations.distinct()
-    resolved = resolve_key(rows, artworks, {"artwork_title": "title"}, "artwork_id", "artwork_id", "_aw_n")
-    resolved = _persist(resolved.withColumn("_cost", restoration_cost("cost")))
+def restorations_batch(restorations: DataFrame, artworks: DataFrame) -> Batch:
+    resolved = resolve_key(restorations.distinct(), artworks, {"artwork_title": "title"}, "artwork_id", "artwork_id", "_aw_n")
+    resolved = resolved.withColumn("_cost", restoration_cost("cost"))
     rules = [Rule("artwork_unresolved", F.col("_aw_n") != 1),
              Rule("restoration_date_floor", F.col("restoration_date").isNull()
                   | ~(F.col("restoration_date") > F.lit(DATE_FLOOR))),
              Rule("cost_not_a_number", F.col("cost").isNull() | ~is_number_text("cost")),
              Rule("cost_does_not_fit", is_number_text("cost") & F.col("_cost").isNull()),
              Rule("cost_negative", F.col("_cost") < 0)]
-    violations = count_violations(resolved, rules, "restorations")
-    ided = assign_dense_ids(resolved, ID_ORDER["restorations"], "restoration_id")
-    out = ided.withColumn("cost", F.col("_cost")).select(*TARGET_COLUMNS["restorations"])
-    return Prepared("restorations", out, violations)
+    return Batch("restorations", resolved, rules, as_stored=lambda rows: rows.withColumn("cost", F.col("_cost")))
 
 
 def resolve_tickets(tickets: DataFrame, visitors: DataFrame, ticket_types: DataFrame,
@@ -309,12 +287,23 @@ def ticket_output(resolved: DataFrame, now: dt.datetime) -> DataFrame:
     })
 
 
-def prepare_tickets(tickets: DataFrame, visitors: DataFrame, ticket_types: DataFrame,
-                    exhibitions: DataFrame, now: dt.datetime, start_id: int | Column = 1) -> Prepared:
-    sales = _persist(resolve_tickets(deciding_ticket_rows(tickets), visitors, ticket_types, exhibitions))
-    violations = count_violations(sales, ticket_rules(), "tickets")
-    ided = assign_dense_ids(sales, ID_ORDER["tickets"], "ticket_id", start_id)
-    return Prepared("tickets", ticket_output(ided, now).select(*TARGET_COLUMNS["tickets"]), violations)
+def read_batch(table: str, landing: DataFrame, parent: Callable[[str], DataFrame], now: dt.datetime) -> Batch:
+    """The batch of any table; ``parent`` gives the rows that its natural keys resolve against."""
+    parents = [parent(p) for p in PARENTS.get(table, ())]
+    if table == "tickets":
+        sales = resolve_tickets(deciding_ticket_rows(landing), *parents)
+        return Batch(table, sales, ticket_rules(), as_stored=lambda rows: ticket_output(rows, now))
+    children = {"artist_artworks": artist_artworks_batch, "exhibition_artworks": exhibition_artworks_batch,
+                "exhibition_employees": exhibition_employees_batch, "restorations": restorations_batch}
+    return children[table](landing, *parents) if table in children else entity_batch(landing, table)
+
+
+def prepare(batch: Batch) -> Prepared:
+    """Count every rule over the whole batch and give its rows their ids and stored values."""
+    rows = _persist(batch.rows)
+    repeated = [(batch.unique_rule, repeated_key_rows(rows, batch.unique))] if batch.unique else []
+    violations = count_violations(rows, batch.rules, batch.table, repeated)
+    return Prepared(batch.table, batch.as_stored(batch.with_ids(rows)).select(*TARGET_COLUMNS[batch.table]), violations)
 
 
 # ---------------------------------------------------------------------------- drivers
@@ -353,26 +342,7 @@ class Gallery:
         return self.prepared(name).rows
 
     def _prepare(self, name: str) -> Prepared:
-        land = self.landing(name)
-        simple = {"artists": prepare_artists, "artworks": prepare_artworks,
-                  "exhibitions": prepare_exhibitions, "employees": prepare_employees,
-                  "visitors": prepare_visitors, "ticket_types": prepare_ticket_types}
-        if name in simple:
-            p = simple[name](land)
-            return Prepared(name, _persist(p.rows), p.violations)
-        if name == "artist_artworks":
-            p = prepare_artist_artworks(land, self.rows("artists"), self.rows("artworks"))
-        elif name == "exhibition_artworks":
-            p = prepare_exhibition_artworks(land, self.rows("exhibitions"), self.rows("artworks"))
-        elif name == "exhibition_employees":
-            p = prepare_exhibition_employees(land, self.rows("exhibitions"), self.rows("employees"))
-        elif name == "restorations":
-            p = prepare_restorations(land, self.rows("artworks"))
-        elif name == "tickets":
-            p = prepare_tickets(land, self.rows("visitors"), self.rows("ticket_types"),
-                                self.rows("exhibitions"), self.now)
-        else:
-            raise KeyError(name)
+        p = prepare(read_batch(name, self.landing(name), self.rows, self.now))
         return Prepared(name, _persist(p.rows), p.violations)
 
 
