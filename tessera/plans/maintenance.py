@@ -178,6 +178,34 @@ def purge_expired_tickets(spark: SparkSession, landing_dir: str, as_of: dt.date
     return store.read("tickets")
 
 
+class OlderVersionsRemain(RuntimeError):
+    """Erased rows are still in file sets that another process wrote; ``paths`` names them."""
+
+    def __init__(self, paths: list[str]):
+        super().__init__(f"delete these file sets, which still hold erased rows: {', '.join(paths)}")
+        self.paths = paths
+
+
+def erase_expired_tickets(spark: SparkSession, landing_dir: str, as_of: dt.date | None = None,
+                          store: TableStore | None = None) -> DataFrame:
+    """Retention delete that leaves no trace: expired tickets go from the live table and from every
+    older stored version.
+
+    ``as_of`` is today when not given. Returns one row for each exhibition that lost tickets, with their
+    number; it is stored as ``ticket_erasures``. Older versions written by another process are never
+    deleted here: :class:`OlderVersionsRemain` names them once the live table is clean.
+    """
+    store = _store(spark, store, "erase")
+    _seed(store, Gallery(spark, landing_dir, defaults.NOW), ("tickets", "exhibitions"))
+    as_of = as_of or spark.range(1).select(F.current_date()).first()[0]
+    expired = store.read("exhibitions").where(F.col("end_date") < F.lit(as_of)).select("exhibition_id", "title", "end_date")
+    removed = store.read("tickets").groupBy("exhibition_id").agg(F.count(F.lit(1)).alias("removed"))
+    store.commit({"ticket_erasures": expired.join(removed, "exhibition_id").withColumn("as_of", F.lit(as_of))})
+    if remaining := store.erase("tickets", expired.select("exhibition_id")):
+        raise OlderVersionsRemain(remaining)
+    return store.read("ticket_erasures")
+
+
 def dry_run_ticket_purge(spark: SparkSession, landing_dir: str, as_of: dt.date = defaults.AS_OF,
                          store: TableStore | None = None) -> DataFrame:
     """The purge measured without being kept: rows before, after, removed and added."""

@@ -57,3 +57,20 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> N
         target = spark.conf.get("spark.checkpoint.dir", None) or fallback
         if target:
             sc.setCheckpointDir(target)
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a pattern, in order, in any file system that Spark reads."""
+    path, files = _file_system(spark, pattern)
+    return sorted(str(f.getPath()) for f in files.globStatus(path) or [])
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all its files. Callers pass only folders they wrote themselves."""
+    path, files = _file_system(spark, path)
+    files.delete(path, True)

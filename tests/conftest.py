@@ -19,3 +19,13 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture
+def landing(spark, tmp_path):
+    """Writes small landing tables, each given as rows and schema, and returns their folder."""
+    def write(**tables):
+        for name, (rows, schema) in tables.items():
+            spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+        return str(tmp_path)
+    return write

@@ -3,8 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-import pytest
-
 from tessera.operators.store import TableStore
 from tessera.plans import access, checks, loading, maintenance
 
@@ -21,15 +19,6 @@ def day(n):
     return dt.datetime(2026, 5, n)
 
 
-@pytest.fixture
-def landing(spark, tmp_path):
-    def write(**tables):
-        for name, (rows, schema) in tables.items():
-            spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
-        return str(tmp_path)
-    return write
-
-
 def counts(store, table):
     return {r.rule: r.n_violations for r in store.read(f"{table}_violations").collect()}
 

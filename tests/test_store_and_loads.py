@@ -19,12 +19,12 @@ def test_store_compacts_appended_tables_and_refuses_other_columns(spark):
     store = TableStore.fresh(spark, "test-compact")
     for i in range(4):
         store.commit({"t": spark.createDataFrame([(i,)], "x int")}, append=("t",))
-    assert store.file_sets("t") == 4
+    assert len(store.file_sets("t")) == 4
     store.compact("t")
     with pytest.raises(ValueError):
         store.commit({"t": spark.createDataFrame([("a",)], "x string")}, append=("t",))
     assert sorted(r.x for r in store.read("t").collect()) == list(range(4))
-    assert store.file_sets("t") == 1
+    assert len(store.file_sets("t")) == 1
 
 
 def test_loads_are_repeatable(spark, data_dir):
