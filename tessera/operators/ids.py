@@ -9,6 +9,7 @@ depend on the partitioning or the number of tasks.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 
@@ -116,17 +117,25 @@ def assign_dense_ids(df: DataFrame, order: Sequence[str], id_col: str, start: in
     if id_col in df.columns:
         raise ValueError(f"rows already carry {id_col}; generated keys cannot be supplied")
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark, f"{shared_dir(spark)}/checkpoints")
     start_col = start if isinstance(start, Column) else F.lit(int(start))
     order_cols = [F.col(c).asc_nulls_first() for c in order]
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The place holds the partition in its upper bits and the row's position in the lower 33.
-    placed = (df.repartitionByRange(partitions, *order_cols).sortWithinPartitions(*order_cols)
-              .withColumn("_place", F.monotonically_increasing_id()).checkpoint()
-              .withColumn("_bucket", F.shiftright("_place", 33)))
+    placed = checkpointed(df.repartitionByRange(partitions, *order_cols).sortWithinPartitions(*order_cols)
+                          .withColumn("_place", F.monotonically_increasing_id())).withColumn("_bucket", F.shiftright("_place", 33))
     # One row per partition.
-    offsets = bucket_offsets(placed, F.count(F.lit(1)), F.sum)
+    sizes = placed.groupBy("_bucket").count().orderBy("_bucket").collect()
+    before = itertools.accumulate((r["count"] for r in sizes), initial=0)
+    offsets = spark.createDataFrame([(r["_bucket"], n) for r, n in zip(sizes, before)], "_bucket long, _before long")
     position = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
     return (placed.join(F.broadcast(offsets), "_bucket")
-            .withColumn(id_col, (F.coalesce("_before", F.lit(0)) + position + start_col).cast("long"))
+            .withColumn(id_col, (F.col("_before") + position + start_col).cast("long"))
             .drop("_bucket", "_place", "_before"))
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows written to the checkpoint folder, so that they are computed once and a lost executor
+    never computes them anew."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark, f"{shared_dir(spark)}/checkpoints")
+    return df.checkpoint()

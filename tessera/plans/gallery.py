@@ -11,19 +11,17 @@ so a rerun on the same input gives the same rows and ids whatever the partitioni
 
 from __future__ import annotations
 
-import contextvars
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import fit_to_limit, over_limit, parse_decimal_text, parse_iso_date, round_to_decimal
 from tessera.functions.money import is_number_text
 from tessera.operators.dedupe import first_per_key
-from tessera.operators.ids import assign_dense_ids
+from tessera.operators.ids import assign_dense_ids, checkpointed
 from tessera.operators.lookup import resolve_key
 from tessera.operators.rules import Rule, count_violations, repeated_key_rows
 from tessera.operators.store import TableStore
@@ -135,8 +133,9 @@ class Batch:
         return f"{self.unique[0]}_not_unique" if len(self.unique) == 1 else "pair_not_unique"
 
     def with_ids(self, rows: DataFrame) -> DataFrame:
-        """The table's own ids; bridge tables have none."""
-        return assign_dense_ids(rows, ID_ORDER[self.table], ID_COLUMNS[self.table]) if self.table in ID_COLUMNS else rows
+        """Rows with the table's own ids (bridge tables have none), written to the checkpoint folder:
+        rules, stored values and children are all computed from there."""
+        return assign_dense_ids(rows, ID_ORDER[self.table], ID_COLUMNS[self.table]) if self.table in ID_COLUMNS else checkpointed(rows)
 
 
 def _length_rules(table: str) -> list[Rule]:
@@ -152,20 +151,6 @@ def _fit_text(df: DataFrame, table: str) -> DataFrame:
     return df.withColumns({c: fit_to_limit(c, n) for c, n in limits.items() if c in df.columns})
 
 
-# DataFrames persisted while a Gallery prepares tables, so that it can release them.
-_CACHED: contextvars.ContextVar[list | None] = contextvars.ContextVar("tessera_cached", default=None)
-
-
-def _persist(df: DataFrame) -> DataFrame:
-    """Persist an intermediate that several steps read (memory, spilling to disk; a lost
-    executor's blocks are recomputed from lineage)."""
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    held = _CACHED.get()
-    if held is not None:
-        held.append(out)
-    return out
-
-
 # ---------------------------------------------------------------------------- parents
 
 # Rules beyond required values and lengths, and values that are stored in another type.
@@ -300,10 +285,10 @@ def read_batch(table: str, landing: DataFrame, parent: Callable[[str], DataFrame
 
 def prepare(batch: Batch) -> Prepared:
     """Count every rule over the whole batch and give its rows their ids and stored values."""
-    rows = _persist(batch.rows)
+    rows = batch.with_ids(batch.rows)
     repeated = [(batch.unique_rule, repeated_key_rows(rows, batch.unique))] if batch.unique else []
     violations = count_violations(rows, batch.rules, batch.table, repeated)
-    return Prepared(batch.table, batch.as_stored(batch.with_ids(rows)).select(*TARGET_COLUMNS[batch.table]), violations)
+    return Prepared(batch.table, batch.as_stored(rows).select(*TARGET_COLUMNS[batch.table]), violations)
 
 
 # ---------------------------------------------------------------------------- drivers
@@ -316,35 +301,18 @@ class Gallery:
         self.landing_dir = landing_dir
         self.now = now
         self._prepared: dict[str, Prepared] = {}
-        self._cached: list[DataFrame] = []
 
     def landing(self, name: str) -> DataFrame:
         return read_landing(self.spark, self.landing_dir, name)
 
     def prepared(self, name: str) -> Prepared:
         if name not in self._prepared:
-            token = _CACHED.set(self._cached)
-            try:
-                self._prepared[name] = self._prepare(name)
-            finally:
-                _CACHED.reset(token)
+            self._prepared[name] = prepare(read_batch(name, self.landing(name), self.rows, self.now))
         return self._prepared[name]
 
-    def release(self) -> None:
-        """Unpersist every intermediate this gallery cached. Call it once the results that
-        were computed from them are written or collected."""
-        for df in self._cached:
-            df.unpersist()
-        self._cached.clear()
-        self._prepared.clear()
-
     def rows(self, name: str) -> DataFrame:
         return self.prepared(name).rows
 
-    def _prepare(self, name: str) -> Prepared:
-        p = prepare(read_batch(name, self.landing(name), self.rows, self.now))
-        return Prepared(name, _persist(p.rows), p.violations)
-
 
 def load(store: TableStore, prepared: Prepared) -> bool:
     """Store the rule counts as ``<table>_violations``, and the table itself only when all of

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.changes import truncate_cascade
-from tessera.operators.ids import assign_dense_ids
+from tessera.operators.ids import assign_dense_ids, checkpointed
 from tessera.operators.lookup import resolve_key
 from tessera.operators.rules import Rule, broken_rules, count_violations
 from tessera.operators.store import TableStore
@@ -115,7 +115,6 @@ def full_reload_gallery(spark: SparkSession, landing_dir: str, now: dt.datetime
             store.commit({table: prepared.rows})
         written[table] = ok
         report.append((table, n_rows, int(stats["v"]), store.read(table).count() if ok else 0))
-    gallery.release()
     return spark.createDataFrame(report, "table_name string, landing_rows bigint, violations bigint, "
                                          "written_rows bigint")
 
@@ -131,7 +130,6 @@ def truncate_artworks_cascade(spark: SparkSession, landing_dir: str, store: Tabl
     store.commit(state)
     emptied = truncate_cascade("artworks", PARENTS)
     store.commit({t: state[t].schema for t in emptied})
-    gallery.release()
     parts = []
     for table in LOAD_ORDER:
         df = store.read(table)
@@ -162,7 +160,6 @@ def table_row_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
 def assign_ticket_ids(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Dense ticket ids 1..n in arrival order of each sale's deciding row."""
     sales = deciding_ticket_rows(read_landing(spark, landing_dir, "tickets")).select("ticket_ref", "received_at")
-    sales = sales.persist()
     return assign_dense_ids(sales, ["received_at", "ticket_ref"], "ticket_id")
 
 
@@ -202,7 +199,6 @@ def quarantine_bad_tickets(spark: SparkSession, landing_dir: str, now: dt.dateti
     store.commit({"tickets": loaded.select(*TARGET_COLUMNS["tickets"]), "ticket_quarantine": bad})
     checked.unpersist()
     resolved.unpersist()
-    gallery.release()
     return store.read("ticket_quarantine")
 
 
@@ -221,7 +217,7 @@ def validate_ticket_batch(spark: SparkSession, landing_dir: str, now: dt.datetim
         [], "ticket_id bigint, ticket_ref bigint").schema).select("ticket_ref").distinct()
     flagged = sales.join(loaded.withColumn("_loaded", F.lit(True)), "ticket_ref", "left")
     rules = ticket_rules() + [Rule("ticket_ref_already_loaded", F.col("_loaded"))]
-    counts = count_violations(flagged, rules, "tickets").persist()
+    counts = checkpointed(count_violations(flagged, rules, "tickets"))
     write = counts.agg(F.lit("tickets").alias("table_name"), F.lit("write").alias("rule"),
                        F.when(F.max("n_violations") > 0, 1).otherwise(0).cast("long").alias("n_violations"))
     return counts.unionByName(write)
@@ -347,7 +343,6 @@ def incremental_ticket_load(spark: SparkSession, landing_dir: str, now: dt.datet
                      meta={"ticket_cutoff": cut.isoformat()}, append=("tickets", "ticket_quarantine"))
         checked.unpersist()
         done += 1
-    gallery.release()
     return store.read_or_empty("tickets", target_schema)
 
 

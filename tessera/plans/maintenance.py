@@ -30,11 +30,10 @@ def _store(spark: SparkSession, store: TableStore | None, label: str) -> TableSt
 
 def _seed(store: TableStore, gallery: Gallery, tables: tuple[str, ...]) -> None:
     """Publish the prepared tables a change starts from (when the store lacks them); the
-    change then reads only the store, so the gallery's cached intermediates are released."""
+    change then reads only the store."""
     missing = {t: gallery.rows(t) for t in tables if not store.exists(t)}
     if missing:
         store.commit(missing)
-    gallery.release()
 
 
 def _cut(text: str | None, limit: int) -> str | None:

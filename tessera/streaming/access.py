@@ -29,7 +29,7 @@ def audit_log_stream(spark: SparkSession, feed_dir: str, schema: StructType, sto
         ent = Entitlements(control)
         labels = label_statements(fresh.where(F.col("command").isin(*DATA_COMMANDS)), ent).select(*LABEL_COLUMNS)
         tables = {"audit_labels": labels, "audit_control": control_new, "audit_seen_ids": fresh.select("log_id")}
-        return tables, tuple(tables), {}, [fresh, ent.control]
+        return tables, tuple(tables), {}, [fresh]
 
     run_exactly_once(file_stream(spark, feed_dir, schema, files_per_batch), store, "audit", checkpoint, handle)
     return store.read("audit_labels")
