@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -57,6 +57,12 @@ def count_violations(df: DataFrame, rules: Sequence[Rule], table_name: str,
     return out
 
 
+def observe_violations(df: DataFrame, rules: Sequence[Rule], observation: Observation) -> DataFrame:
+    """The same rows; an action on them also counts them (``rows``) and what breaks each rule."""
+    counts = [F.count_if(F.coalesce(r.violated, F.lit(False))).alias(r.name) for r in rules]
+    return df.observe(observation, F.count(F.lit(1)).alias("rows"), *counts)
+
+
 def broken_rules(rules: Sequence[Rule]) -> Column:
     """Sorted array of the names of the rules a row breaks (empty when none)."""
     names = [F.when(F.coalesce(r.violated, F.lit(False)), F.lit(r.name)) for r in rules]

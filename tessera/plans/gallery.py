@@ -15,7 +15,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import fit_to_limit, over_limit, parse_decimal_text, parse_iso_date, round_to_decimal
@@ -23,7 +23,7 @@ from tessera.functions.money import is_number_text
 from tessera.operators.dedupe import first_per_key
 from tessera.operators.ids import assign_dense_ids, checkpointed
 from tessera.operators.lookup import resolve_key
-from tessera.operators.rules import Rule, count_violations, repeated_key_rows
+from tessera.operators.rules import Rule, count_violations, observe_violations, repeated_key_rows
 from tessera.operators.store import TableStore
 from tessera.sources.landing import read_landing
 
@@ -105,15 +105,6 @@ TICKET_DECIDING_ORDER = ("received_at", "visitor_email", "type_name", "exhibitio
                          "visit_date", "purchase_ts")
 
 
-@dataclass
-class Prepared:
-    """A prepared table: its rows (target columns) and one violation count per rule."""
-
-    name: str
-    rows: DataFrame
-    violations: DataFrame
-
-
 @dataclass
 class Batch:
     """The distinct landing rows of one table, natural keys resolved, before they are judged.
@@ -283,12 +274,34 @@ def read_batch(table: str, landing: DataFrame, parent: Callable[[str], DataFrame
     return children[table](landing, *parents) if table in children else entity_batch(landing, table)
 
 
+@dataclass
+class Prepared:
+    """A batch whose rows have their ids."""
+
+    batch: Batch
+    checked: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows as the table stores them."""
+        return self.stored(self.checked)
+
+    def stored(self, checked: DataFrame) -> DataFrame:
+        return self.batch.as_stored(checked).select(*TARGET_COLUMNS[self.batch.table])
+
+    @property
+    def repeated(self) -> list[tuple[str, Column]]:
+        """The number of rows with a repeated unique value, for tables that have one."""
+        return [(self.batch.unique_rule, repeated_key_rows(self.checked, self.batch.unique))] if self.batch.unique else []
+
+    @property
+    def violations(self) -> DataFrame:
+        """One count for each rule over the whole batch."""
+        return count_violations(self.checked, self.batch.rules, self.batch.table, self.repeated)
+
+
 def prepare(batch: Batch) -> Prepared:
-    """Count every rule over the whole batch and give its rows their ids and stored values."""
-    rows = batch.with_ids(batch.rows)
-    repeated = [(batch.unique_rule, repeated_key_rows(rows, batch.unique))] if batch.unique else []
-    violations = count_violations(rows, batch.rules, batch.table, repeated)
-    return Prepared(batch.table, batch.as_stored(rows).select(*TARGET_COLUMNS[batch.table]), violations)
+    return Prepared(batch, batch.with_ids(batch.rows))
 
 
 # ---------------------------------------------------------------------------- drivers
@@ -314,12 +327,27 @@ class Gallery:
         return self.prepared(name).rows
 
 
-def load(store: TableStore, prepared: Prepared) -> bool:
-    """Store the rule counts as ``<table>_violations``, and the table itself only when all of
-    them are zero."""
-    report = f"{prepared.name}_violations"
-    store.commit({report: prepared.violations})
-    valid = store.read(report).where("n_violations > 0").isEmpty()
-    if valid:
-        store.commit({prepared.name: prepared.rows})
-    return valid
+@dataclass(frozen=True)
+class Loaded:
+    """What became of a load: prepared rows, violations of all rules, and whether it was stored."""
+
+    rows: int
+    violations: int
+    stored: bool
+
+
+def load(store: TableStore, prepared: Prepared, allowed: bool = True) -> Loaded:
+    """Write a table and count its rules in the same pass; it is published only if all counts are zero
+    and it is ``allowed``. The counts are stored as ``<table>_violations`` either way."""
+    table, spark, counts = prepared.batch.table, store.spark, Observation()
+    staged = store.stage(table, prepared.stored(observe_violations(prepared.checked, prepared.batch.rules, counts)))
+    found = dict(counts.get)
+    n_rows = found.pop("rows")
+    # Repeated values can't be told row by row.
+    found |= {name: spark.range(1).select(value).first()[0] for name, value in prepared.repeated}
+    report = spark.createDataFrame([(table, rule, n) for rule, n in found.items()], "table_name string, rule string, n_violations bigint")
+    stored = allowed and not any(found.values())
+    store.commit({f"{table}_violations": report} | ({table: staged} if stored else {}))
+    if not stored:
+        store.drop(staged)
+    return Loaded(n_rows, sum(found.values()), stored)

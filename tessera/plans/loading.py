@@ -21,7 +21,7 @@ from tessera.operators.rules import Rule, broken_rules, count_violations
 from tessera.operators.store import TableStore
 from tessera.plans import defaults
 from tessera.plans.gallery import (
-    ID_COLUMNS, LOAD_ORDER, PARENTS, TARGET_COLUMNS, TICKETS_SCHEMA, Gallery, deciding_ticket_rows, load,
+    ID_COLUMNS, LOAD_ORDER, PARENTS, TARGET_COLUMNS, TICKETS_SCHEMA, Gallery, Loaded, deciding_ticket_rows, load,
     resolve_tickets, ticket_output, ticket_rules,
 )
 from tessera.sources.landing import LANDING_TABLES, read_landing
@@ -103,18 +103,11 @@ def full_reload_gallery(spark: SparkSession, landing_dir: str, now: dt.datetime
     schemas = {t: gallery.rows(t).schema for t in LOAD_ORDER}
     store.commit({t: schemas[t] for t in LOAD_ORDER},
                  meta={"next_id": {t: 1 for t in ID_COLUMNS}})
-    written: dict[str, bool] = {}
-    report = []
+    done: dict[str, Loaded] = {}
     for table in LOAD_ORDER:
-        prepared = gallery.prepared(table)
-        parents_ok = all(written.get(p, False) for p in PARENTS.get(table, ()))
-        stats = prepared.violations.agg(F.coalesce(F.sum("n_violations"), F.lit(0)).alias("v")).first()
-        n_rows = prepared.rows.count()
-        ok = stats["v"] == 0 and parents_ok
-        if ok:
-            store.commit({table: prepared.rows})
-        written[table] = ok
-        report.append((table, n_rows, int(stats["v"]), store.read(table).count() if ok else 0))
+        parents_stored = all(done[p].stored for p in PARENTS.get(table, ()))
+        done[table] = load(store, gallery.prepared(table), parents_stored)
+    report = [(table, r.rows, r.violations, r.rows if r.stored else 0) for table, r in done.items()]
     return spark.createDataFrame(report, "table_name string, landing_rows bigint, violations bigint, "
                                          "written_rows bigint")
 
