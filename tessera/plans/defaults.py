@@ -21,6 +21,11 @@ REPRICE_FACTOR = Decimal("1.10")
 # Instants at which holdings are listed.
 AUDIT_INSTANT = dt.datetime(2026, 10, 1)
 HOLDINGS_INSTANT = dt.datetime(2027, 3, 15)
+# A revoke whose effect is previewed: privileges on all tables of a schema, and since when.
+REVOKED_PRIVILEGES = ("insert", "update", "delete")
+REVOKED_SCHEMA = "gallery"
+REVOKED_GRANTEE = "gallery_admin"
+REVOKE_INSTANT = dt.datetime(2026, 7, 1)
 # Report sizes and thresholds.
 TOP_K = 10
 HOT_SHARE = 0.05

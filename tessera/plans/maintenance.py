@@ -24,6 +24,10 @@ from tessera.plans import defaults
 from tessera.plans.gallery import Gallery
 
 
+# Exhibitions and the tables whose rows belong to one.
+EXHIBITION_TABLES = ("exhibitions", "tickets", "exhibition_artworks", "exhibition_employees")
+
+
 def _store(spark: SparkSession, store: TableStore | None, label: str) -> TableStore:
     return store or TableStore.fresh(spark, label)
 
@@ -36,6 +40,11 @@ def _seed(store: TableStore, gallery: Gallery, tables: tuple[str, ...]) -> None:
         store.commit(missing)
 
 
+def _today(spark: SparkSession) -> dt.date:
+    """The current date in the session's time zone, read once."""
+    return spark.range(1).select(F.current_date()).first()[0]
+
+
 def _cut(text: str | None, limit: int) -> str | None:
     """``text`` as the loads store it: an excess over ``limit`` made only of spaces is cut."""
     return text[:limit] if text is not None and len(text.rstrip(" ")) <= limit else text
@@ -196,7 +205,7 @@ def erase_expired_tickets(spark: SparkSession, landing_dir: str, as_of: dt.date
     """
     store = _store(spark, store, "erase")
     _seed(store, Gallery(spark, landing_dir, defaults.NOW), ("tickets", "exhibitions"))
-    as_of = as_of or spark.range(1).select(F.current_date()).first()[0]
+    as_of = as_of or _today(spark)
     expired = store.read("exhibitions").where(F.col("end_date") < F.lit(as_of)).select("exhibition_id", "title", "end_date")
     removed = store.read("tickets").groupBy("exhibition_id").agg(F.count(F.lit(1)).alias("removed"))
     store.commit({"ticket_erasures": expired.join(removed, "exhibition_id").withColumn("as_of", F.lit(as_of))})
@@ -236,6 +245,38 @@ def archive_expired_tickets(spark: SparkSession, landing_dir: str, as_of: dt.dat
     return store.read("ticket_archive")
 
 
+def archive_ended_exhibitions(spark: SparkSession, landing_dir: str, as_of: dt.date | None = None,
+                              store: TableStore | None = None) -> DataFrame:
+    """Retire exhibitions that ended before ``as_of`` (today when not given), with their tickets,
+    shown artworks and staff.
+
+    Their rows move to ``<table>_archive`` in one commit: all of them or, if a row that stays would lose
+    its exhibition, none. Returns one row for each retired exhibition with the number of its rows, also
+    stored as ``exhibition_retirements``.
+    """
+    store = _store(spark, store, "retire")
+    _seed(store, Gallery(spark, landing_dir, defaults.NOW), EXHIBITION_TABLES)
+    as_of = as_of or _today(spark)
+    ended = store.read("exhibitions").where(F.col("end_date") < F.lit(as_of))
+    key, staged = ended.select("exhibition_id"), {}
+    for table in EXHIBITION_TABLES:
+        rows = store.read(table)
+        staged[f"{table}_archive"] = store.stage(f"{table}_archive", rows.join(key, "exhibition_id", "left_semi").select(*rows.columns))
+        staged[table] = store.stage(table, rows.join(key, "exhibition_id", "left_anti").select(*rows.columns))
+    written = lambda table: spark.read.schema(staged[table].schema).parquet(staged[table].path)
+    report = ended.select("exhibition_id", "title", "end_date")
+    for table, count in zip(EXHIBITION_TABLES[1:], ("n_tickets", "n_artworks", "n_staff"), strict=True):
+        if not written(table).dropna(subset=["exhibition_id"]).join(written("exhibitions"), "exhibition_id", "left_anti").isEmpty():
+            for rows in staged.values():
+                store.drop(rows)
+            raise ValueError(f"{table} would keep rows without their exhibition")
+        moved = written(f"{table}_archive").groupBy("exhibition_id").agg(F.count(F.lit(1)).alias(count))
+        report = report.join(moved, "exhibition_id", "left")
+    report = report.na.fill(0, ["n_tickets", "n_artworks", "n_staff"]).withColumn("as_of", F.lit(as_of))
+    store.commit(staged | {"exhibition_retirements": report}, append=[f"{table}_archive" for table in EXHIBITION_TABLES])
+    return store.read("exhibition_retirements")
+
+
 def check_exhibition_delete_restrict(spark: SparkSession, landing_dir: str,
                                      as_of: dt.date = defaults.AS_OF) -> DataFrame:
     """Exhibitions due for deletion (ended before ``as_of``) that children still refer to,
