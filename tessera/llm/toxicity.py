@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import ensure_checkpoint_dir, shared_dir
+
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -51,13 +53,33 @@ def train(docs: DataFrame, grades: DataFrame, id_column: str = "doc_id", text_co
             for grade, text in zip(batch["grade"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 parts = (text or "").split()
                 copy = min((hash_text(" ".join(parts[i:i + 5])) for i in range(max(1, len(parts) - 4))), default=0)
-                rows.append({"grade": grade, "copy": copy, "words": " ".join(sorted(words_of(text)))})
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("grade", pa.int32()), ("copy", pa.int64()), ("words", pa.string())]))
+                rows.append({"grade": grade, "copy": copy, "words": sorted(words_of(text))})
+            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("grade", pa.int32()), ("copy", pa.int64()), ("words", pa.list_(pa.string()))]))
 
     # The chosen ids are at most ``sample`` small rows.
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id").select("grade", "text")
-    rows = texts.mapInArrow(features, "grade int, copy long, words string").groupBy("copy").agg(F.max(F.struct("grade", "words")).alias("one")).select("one.*")
-    return fit([(r.grade, r.words.split()) for r in rows.toLocalIterator()], least_score, shrinkage)
+    ensure_checkpoint_dir(docs.sparkSession, f"{shared_dir(docs.sparkSession)}/checkpoints")
+    rows = texts.mapInArrow(features, "grade int, copy long, words array<string>").groupBy("copy").agg(F.max(F.struct("grade", "words")).alias("one")).select("one.*").checkpoint()
+    names = telling_words(rows, least_score)
+    places = {w: i for i, w in enumerate(names)}
+
+    @F.arrow_udf("array<int>")
+    def numbered(words: pa.Array) -> pa.Array:
+        return pa.array([[places[w] for w in ws if w in places] for ws in words.to_pylist()], pa.list_(pa.int32()))
+
+    # At most ``sample`` rows with the numbers of telling words; the texts stay with the executors.
+    found = sorted((r["grade"], r["words"]) for r in rows.select("grade", numbered("words").alias("words")).toArrow().to_pylist())
+    return fit(found, names, shrinkage)
+
+
+def telling_words(rows: DataFrame, least_score: float) -> list[str]:
+    """Words of five documents or more that go with higher or lower grades more than chance would have it."""
+    every = rows.agg(F.avg("grade").alias("mean"), F.stddev_pop("grade").alias("spread")).first()
+    if not every.spread:
+        return []
+    words = rows.select("grade", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"), F.sum("grade").alias("total"))
+    strength = (F.col("total") - F.col("n") * every.mean) / every.spread / F.sqrt("n")
+    return sorted(r.word for r in words.where((F.col("n") >= 5) & (F.abs(strength) >= least_score)).select("word").collect())
 
 
 def hash_text(text: str) -> int:
@@ -67,24 +89,15 @@ def hash_text(text: str) -> int:
     return zlib.crc32(data) << 20 ^ zlib.adler32(data)
 
 
-def fit(rows: list[tuple[int, list[str]]], least_score: float, shrinkage: float) -> Model:
-    rows = sorted(rows)
+def fit(rows: list[tuple[int, list[int]]], names: list[str], shrinkage: float) -> Model:
+    """Fit weights of the named words to graded rows of word numbers."""
     grade = np.array([g for g, _ in rows], int)
     top = int(grade.max(initial=0))
     if not len(rows) or grade.min() == top:
         return Model({}, (50.0,) * max(1, top))
-    names: dict[str, int] = {}
-    word = np.array([names.setdefault(w, len(names)) for _, ws in rows for w in ws], int)
+    word = np.array([w for _, ws in rows for w in ws], int)
     row = np.repeat(np.arange(len(rows)), [len(ws) for _, ws in rows])
-
-    # Words that go with higher or lower grades more than chance would have it.
-    centred = (grade - grade.mean()) / grade.std()
-    count = np.bincount(word, minlength=len(names))
-    strength = np.bincount(word, centred[row], len(names)) / np.sqrt(np.maximum(count, 1))
-    kept = (np.abs(strength) >= least_score) & (count >= 5)
-    place = np.cumsum(kept) - 1
-    use = kept[word]
-    word, row, size = place[word[use]], row[use], int(kept.sum())
+    size = len(names)
 
     weight = np.zeros(size)
     share = np.clip([(grade >= k).mean() for k in range(1, top + 1)], 1e-4, 1 - 1e-4)
@@ -105,8 +118,7 @@ def fit(rows: list[tuple[int, list[str]]], least_score: float, shrinkage: float)
         square = 0.99 * square + 0.01 * gradient**2
         move = 0.05 * moment / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         weight, threshold = weight + move[:size], np.maximum.accumulate(threshold + move[size:])
-    listed = np.array(list(names))[kept] if size else []
-    return Model(dict(zip(map(str, listed), weight.tolist(), strict=True)), tuple(threshold.tolist()))
+    return Model(dict(zip(names, weight.tolist(), strict=True)), tuple(threshold.tolist()))
 
 
 def score(docs: DataFrame, model: Model, text_column: str = "text") -> DataFrame:
