@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import parse_iso_date
+from tessera.operators.ids import checkpointed
 from tessera.plans import defaults
 from tessera.plans.gallery import deciding_ticket_rows, restoration_cost
 from tessera.sources.landing import read_landing
@@ -54,6 +55,25 @@ def repeat_visitors(spark: SparkSession, landing_dir: str) -> DataFrame:
         .where("n_exhibitions >= 2"))
 
 
+def exhibition_audience_overlap(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Visitors that two exhibitions share, and their part of all visitors of either.
+
+    Visitors who saw the same exhibitions are counted together first, so that pairs are made once for
+    each such set, not for each visitor.
+    """
+    seen = deciding_ticket_rows(read_landing(spark, landing_dir, "tickets")).where(F.col("visitor_email").isNotNull())
+    sets = seen.groupBy("visitor_email").agg(F.array_sort(F.collect_set("exhibition_title")).alias("titles"))
+    sets = checkpointed(sets.groupBy("titles").agg(F.count(F.lit(1)).alias("n")))
+    audience = sets.select(F.explode("titles").alias("title"), "n").groupBy("title").agg(F.sum("n").alias("n"))
+    pairs = (sets.where(F.size("titles") > 1).select("titles", "n", F.posexplode("titles").alias("at", "title_a"))
+             .select("title_a", "n", F.explode(F.slice("titles", F.col("at") + 2, F.size("titles"))).alias("title_b"))
+             .groupBy("title_a", "title_b").agg(F.sum("n").alias("n_shared")))
+    sized = (pairs.join(audience.select(F.col("title").alias("title_a"), F.col("n").alias("n_a")), "title_a")
+             .join(audience.select(F.col("title").alias("title_b"), F.col("n").alias("n_b")), "title_b"))
+    return sized.select("title_a", "title_b", "n_a", "n_b", "n_shared",
+                        (F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared"))).alias("overlap"))
+
+
 def top_exhibitions_by_visits(spark: SparkSession, landing_dir: str, k: int = defaults.TOP_K) -> DataFrame:
     """The k exhibitions with the most sales, ties by title, ranked 1..k.
 
