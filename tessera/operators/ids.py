@@ -3,105 +3,38 @@
 ``monotonically_increasing_id`` leaves gaps and depends on partitioning, and a
 ``row_number`` window without ``partitionBy`` runs in one task. Instead the rows are
 range-partitioned by the order key, numbered by their place in each sorted partition, and
-shifted by the running count of the partitions before them. The ids equal the global rank by the order key, so they do not
-depend on the partitioning or the number of tasks.
+shifted by the running count of the partitions before them. The ids equal the global rank by
+the order key, so they do not depend on the partitioning or the number of tasks.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.session import ensure_checkpoint_dir, shared_dir
 
-ROWS_PER_BUCKET = 1 << 20
-MAX_BUCKETS = 4096
-SAMPLES_PER_BUCKET = 64
-SAMPLE_SEED = 20260101
+# Bits of a place that hold the row's position in its range; those above hold the range.
+POSITION_BITS = 33
 
 
-def _sortable(df: DataFrame, name: str) -> list[Column]:
-    """Columns that sort like ``name`` with NULLs first, using only literal-friendly types."""
-    field = df.schema[name]
-    c = F.col(name)
-    dt = field.dataType
-    if isinstance(dt, T.TimestampNTZType):
-        value = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
-    elif isinstance(dt, T.TimestampType):
-        value = F.unix_micros(c)
-    elif isinstance(dt, T.DateType):
-        value = F.unix_date(c)
-    elif isinstance(dt, T.BooleanType):
-        value = c.cast("int")
-    elif isinstance(dt, (T.StringType, T.ByteType, T.ShortType, T.IntegerType, T.LongType,
-                         T.FloatType, T.DoubleType)):
-        value = c
-    elif isinstance(dt, T.DecimalType):
-        value = c.cast("double")  # bucketing only; the final order uses the exact column
-    else:
-        value = c.cast("string")
-    default = F.lit("") if isinstance(dt, T.StringType) else F.lit(0)
-    return [c.isNotNull().cast("int"), F.coalesce(value, default)]
+def in_ranges(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Rows cut into consecutive ranges of ``order`` (NULLs first): ``_range`` numbers the ranges from 0,
+    ``_position`` the rows of each.
 
-
-def _bucket_expr(keys: list[Column], bounds: list[tuple]) -> Column:
-    """Index of the last boundary <= key, by binary search over the sorted boundaries."""
-    key = F.struct(*keys)
-
-    def lit_struct(values: tuple) -> Column:
-        return F.struct(*[F.lit(v) for v in values])
-
-    def build(lo: int, hi: int) -> Column:
-        # bucket in [lo, hi]; boundary i starts bucket i (bucket 0 has no lower bound)
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key < lit_struct(bounds[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
-
-    return build(0, len(bounds))
-
-
-def range_buckets(df: DataFrame, order: Sequence[str], rows_per_bucket: int = ROWS_PER_BUCKET
-                  ) -> tuple[DataFrame, int]:
-    """Add ``_bucket``: consecutive ranges of ``order`` (ascending, NULLs first) holding
-    about ``rows_per_bucket`` rows each, from boundaries sampled on the whole key.
-
-    Rows with equal keys share a bucket. Returns the DataFrame and the number of buckets
-    (1 when the input is small enough for one task).
+    There is one range for each partition (``partitions``, by default the session's shuffle partitions),
+    and rows with equal keys share one. The rows are written to the checkpoint folder with their places,
+    so that a lost executor never places them anew.
     """
-    order = list(order)
-    n = df.count()
-    if n <= rows_per_bucket:
-        return df.withColumn("_bucket", F.lit(0)), 1
-    n_buckets = min(MAX_BUCKETS, math.ceil(n / rows_per_bucket))
-    keys = [k for c in order for k in _sortable(df, c)]
-    key_names = [f"_k{i}" for i in range(len(keys))]
-    fraction = min(1.0, n_buckets * SAMPLES_PER_BUCKET / n)
-    sample = df.select(*[k.alias(nm) for k, nm in zip(keys, key_names)]).sample(
-        withReplacement=False, fraction=fraction, seed=SAMPLE_SEED)
-    # The sample is bounded (about SAMPLES_PER_BUCKET rows per bucket); only the
-    # n_buckets - 1 boundary rows come back to the driver.
-    m = sample.count()
-    step = max(1, m // n_buckets)
-    ranked = sample.withColumn("_r", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*key_names)))
-    bounds = [tuple(r[nm] for nm in key_names)
-              for r in ranked.where((F.col("_r") % step == 0) & (F.col("_r") < m)).orderBy("_r").collect()]
-    bounds = sorted(set(bounds))
-    return df.withColumn("_bucket", _bucket_expr(keys, bounds)), len(bounds) + 1
-
-
-def bucket_offsets(bucketed: DataFrame, per_bucket: Column, combine) -> DataFrame:
-    """Per bucket, the ``combine`` of the ``per_bucket`` aggregates of all earlier buckets
-    (``_before``, NULL for the first), e.g. ``count`` then ``sum``, or ``max`` then ``max``.
-    One row per bucket, so the window runs over at most MAX_BUCKETS rows."""
-    agg = bucketed.groupBy("_bucket").agg(per_bucket.alias("_v"))
-    w = Window.partitionBy(F.lit(0)).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    return agg.select("_bucket", combine("_v").over(w).alias("_before"))
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = checkpointed(df.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
+                          .withColumn("_place", F.monotonically_increasing_id()))
+    return placed.withColumns({"_range": F.shiftright("_place", POSITION_BITS),
+                               "_position": F.col("_place").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))}).drop("_place")
 
 
 def assign_dense_ids(df: DataFrame, order: Sequence[str], id_col: str, start: int | Column = 1,
@@ -110,27 +43,20 @@ def assign_dense_ids(df: DataFrame, order: Sequence[str], id_col: str, start: in
 
     ``order`` should be a total order of the rows (unique); ties get an arbitrary but gapless
     numbering. ``start`` may be a Column such as ``max(id) + 1`` read from stored data.
-    The rows are range-partitioned (into ``partitions``, by default the session's shuffle
-    partitions), sorted, and written to the checkpoint folder with their places, so that a
-    lost executor never numbers them anew.
+    :func:`in_ranges` places the rows, in ``partitions`` ranges.
     """
     if id_col in df.columns:
         raise ValueError(f"rows already carry {id_col}; generated keys cannot be supplied")
     spark = df.sparkSession
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    order_cols = [F.col(c).asc_nulls_first() for c in order]
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The place holds the partition in its upper bits and the row's position in the lower 33.
-    placed = checkpointed(df.repartitionByRange(partitions, *order_cols).sortWithinPartitions(*order_cols)
-                          .withColumn("_place", F.monotonically_increasing_id())).withColumn("_bucket", F.shiftright("_place", 33))
+    placed = in_ranges(df, order, partitions)
     # One row per partition.
-    sizes = placed.groupBy("_bucket").count().orderBy("_bucket").collect()
+    sizes = placed.groupBy("_range").count().orderBy("_range").collect()
     before = itertools.accumulate((r["count"] for r in sizes), initial=0)
-    offsets = spark.createDataFrame([(r["_bucket"], n) for r, n in zip(sizes, before)], "_bucket long, _before long")
-    position = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
-    return (placed.join(F.broadcast(offsets), "_bucket")
-            .withColumn(id_col, (F.col("_before") + position + start_col).cast("long"))
-            .drop("_bucket", "_place", "_before"))
+    offsets = spark.createDataFrame([(r["_range"], n) for r, n in zip(sizes, before)], "_range long, _before long")
+    return (placed.join(F.broadcast(offsets), "_range")
+            .withColumn(id_col, (F.col("_before") + F.col("_position") + start_col).cast("long"))
+            .drop("_range", "_position", "_before"))
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.operators.ids import ROWS_PER_BUCKET, bucket_offsets, range_buckets
+from tessera.operators.ids import in_ranges
 from tessera.operators.rules import broken_rules
 from tessera.operators.store import TableStore
 from tessera.plans import defaults
@@ -80,27 +80,23 @@ def stream_revenue(spark: SparkSession, feed_dir: str, schema: StructType, ticke
     return store.read_or_empty("revenue_totals", spark.createDataFrame([], totals_schema).schema)
 
 
-def _prior_max(batch: DataFrame, carried, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def _prior_max(batch: DataFrame, carried, partitions: int | None = None) -> DataFrame:
     """Add ``_prior``: the largest purchase_ts among rows received strictly earlier (in this
     batch, or any earlier batch through ``carried``).
 
     Rows are first reduced to one row per arrival instant (so a burst of rows arriving at
-    one instant is combined map-side), the instants are cut into sampled ranges, and the
-    running maximum is taken within each range plus the maximum of all earlier ranges (one
-    row per range). The result joins back on the arrival instant.
+    one instant is combined map-side). The running maximum is taken within ranges of instants,
+    plus the maximum of all earlier ranges. The result joins back on the arrival instant.
     """
-    t = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("received_at"))
-    timed = batch.withColumn("_t", t)
-    instants = timed.groupBy("_t").agg(F.max("purchase_ts").alias("_m"))
-    bucketed, _ = range_buckets(instants, ["_t"], rows_per_bucket)
-    earlier = Window.partitionBy("_bucket").orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
-    within = bucketed.withColumn("_within", F.max("_m").over(earlier))
-    # one row per range, at most MAX_BUCKETS rows
-    offsets = bucket_offsets(bucketed, F.max("_m"), F.max)
-    carried_col = F.lit(carried).cast("timestamp_ntz") if carried is not None else F.lit(None).cast("timestamp_ntz")
-    prior = within.join(F.broadcast(offsets), "_bucket", "left").select(
-        "_t", F.greatest("_within", "_before", carried_col).alias("_prior"))
-    return timed.join(prior, "_t").drop("_t")
+    instants = in_ranges(batch.groupBy("received_at").agg(F.max("purchase_ts").alias("_m")), ["received_at"], partitions)
+    earlier = Window.partitionBy("_range").orderBy("_position").rowsBetween(Window.unboundedPreceding, -1)
+    within = instants.withColumn("_within", F.max("_m").over(earlier))
+    # One row per partition.
+    before = Window.partitionBy(F.lit(0)).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = instants.groupBy("_range").agg(F.max("_m").alias("_v")).select("_range", F.max("_v").over(before).alias("_before"))
+    prior = within.join(F.broadcast(offsets), "_range").select(
+        "received_at", F.greatest("_within", "_before", F.lit(carried).cast("timestamp_ntz")).alias("_prior"))
+    return batch.join(prior, "received_at")
 
 
 def stream_visits(spark: SparkSession, feed_dir: str, schema: StructType, store: TableStore, checkpoint: str,

@@ -92,7 +92,7 @@ def test_audit_stream_equals_batch_labels(spark, data_dir):
     assert rows_of_spark(got) == rows_of_spark(access.audit_access_attempts(spark, folder))
 
 
-def test_prior_max_buckets_equal_one_bucket(spark):
+def test_prior_max_ranges_equal_one_range(spark):
     import random
     from tessera.streaming.tickets import _prior_max
     rnd = random.Random(3)
@@ -101,7 +101,7 @@ def test_prior_max_buckets_equal_one_bucket(spark):
     rows = [(i, base + dt.timedelta(minutes=rnd.randint(0, 400)), base + dt.timedelta(hours=rnd.randint(0, 300)))
             for i in range(2000)]
     df = spark.createDataFrame(rows, "id int, received_at timestamp_ntz, purchase_ts timestamp_ntz")
-    one = {r.id: r._prior for r in _prior_max(df, None, rows_per_bucket=10_000).collect()}
-    many = {r.id: r._prior for r in _prior_max(df, None, rows_per_bucket=20).collect()}
+    one = {r.id: r._prior for r in _prior_max(df, None, partitions=1).collect()}
+    many = {r.id: r._prior for r in _prior_max(df, None, partitions=15).collect()}
     brute = {i: max((p for (_, rr, p) in rows if rr < r), default=None) for (i, r, _) in rows}
     assert one == brute and many == brute
