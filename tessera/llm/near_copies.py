@@ -81,6 +81,18 @@ def similarity(a: np.ndarray, a_count: np.ndarray, b: np.ndarray, b_count: np.nd
     return float((1 / (above[group] / x + below[group] / y)).sum()) if len(x) else 0.0
 
 
+def sliced_shingles(column: pa.Array):
+    """The weighted shingles of a column's texts, a bounded slice of them at a time, and the number of texts."""
+    data, offsets = arrays.text_bytes(column)
+    for low, high in arrays.slices(offsets):
+        yield weighted_shingles(*word_hashes(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])), high - low
+
+
+def ends_of(sizes: list[np.ndarray]) -> pa.Array:
+    """Where the list of each text ends, from the lengths of the lists."""
+    return pa.array(np.concatenate(([0], np.cumsum(np.concatenate(sizes or [np.zeros(0, int)])))), pa.int32())
+
+
 def bands_of(text):
     @F.arrow_udf("array<long>")
     def bands(column: pa.Array) -> pa.Array:
@@ -112,7 +124,7 @@ def similarity_of(left, right):
                 known[text] = value[order], count[order]
             return known[text]
 
-        return pa.array([similarity(*counted(x), *counted(y)) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)], pa.float64())
+        return pa.array([similarity(*counted(x.as_py()), *counted(y.as_py())) for x, y in zip(a, b, strict=True)], pa.float64())
 
     return compare(left, right)
 
@@ -121,10 +133,11 @@ def slots_of(text):
     """The slot of each distinct shingle of a text."""
     @F.arrow_udf("array<int>")
     def slots(column: pa.Array) -> pa.Array:
-        value, doc, _ = weighted_shingles(*word_hashes(*arrays.text_bytes(column)))
-        order = np.argsort(doc, kind="stable")
-        ends = np.searchsorted(doc[order], np.arange(len(column) + 1))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((value[order] >> np.uint64(64 - SLOT_BITS)).astype(np.int32)))
+        found, sizes = [np.zeros(0, np.int32)], []
+        for (value, doc, _), n in sliced_shingles(column):
+            found.append((value[np.argsort(doc, kind="stable")] >> np.uint64(64 - SLOT_BITS)).astype(np.int32))
+            sizes.append(np.bincount(doc, minlength=n))
+        return pa.ListArray.from_arrays(ends_of(sizes), pa.array(np.concatenate(found)))
 
     return slots(text)
 
@@ -149,9 +162,14 @@ def rarest_first(value: np.ndarray, doc: np.ndarray, weight: np.ndarray, seen: n
 def rarest_of(text, seen: np.ndarray, most: float):
     @F.arrow_udf("array<struct<shingle:long,odds:double>>")
     def rarest(column: pa.Array) -> pa.Array:
-        value, doc, odds = rarest_first(*weighted_shingles(*word_hashes(*arrays.text_bytes(column))), seen, most)
-        ends = np.searchsorted(doc, np.arange(len(column) + 1))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([pa.array(value.view(np.int64)), pa.array(odds)], ["shingle", "odds"]))
+        values, chances, sizes = [np.zeros(0, np.uint64)], [np.zeros(0)], []
+        for shingles, n in sliced_shingles(column):
+            value, doc, odds = rarest_first(*shingles, seen, most)
+            values.append(value)
+            chances.append(odds)
+            sizes.append(np.bincount(doc, minlength=n))
+        rows = pa.StructArray.from_arrays([pa.array(np.concatenate(values).view(np.int64)), pa.array(np.concatenate(chances))], ["shingle", "odds"])
+        return pa.ListArray.from_arrays(ends_of(sizes), rows)
 
     return rarest(text)
 
