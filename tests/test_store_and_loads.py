@@ -55,3 +55,28 @@ def test_incremental_load_resumes_after_a_stop(spark, data_dir):
     assert ids == list(range(1, len(ids) + 1))
     refs = resumed.groupBy("ticket_ref").count().where("count > 1").count()
     assert refs == 0
+
+
+def test_more_runs_of_an_incremental_load_add_only_commits(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    cuts = loading.monthly_cutoffs(spark.read.parquet(f"{folder}/tickets.parquet"))
+
+    def jobs(cutoffs):
+        group = f"runs-{len(cutoffs)}"
+        spark.sparkContext.setJobGroup(group, "incremental load")
+        loading.incremental_ticket_load(spark, folder, cutoffs=cutoffs)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(cuts) - jobs(cuts[-1:]) <= 4 * len(cuts)
+
+
+def test_rows_are_staged_in_parts_and_can_be_erased(spark):
+    store = TableStore.fresh(spark, "test-parts")
+    parts = store.stage_parts("t", spark.createDataFrame([(1, 0), (2, 0), (3, 2)], "x int, part int"), "part")
+    assert sorted(parts) == [0, 2] and not store.exists("t")
+    store.commit({"t": parts[0]})
+    assert sorted(r.x for r in store.read("t").collect()) == [1, 2]
+    store.commit({"t": parts[2]}, append=("t",))
+    assert store.erase("t", spark.createDataFrame([(2,)], "x int")) == []
+    assert sorted(r.x for r in store.read("t").collect()) == [1, 3]
