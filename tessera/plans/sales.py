@@ -86,20 +86,42 @@ def top_exhibitions_by_visits(spark: SparkSession, landing_dir: str, k: int = de
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "exhibition_title", "n_sales")
 
 
-def artist_exposure(spark: SparkSession, landing_dir: str) -> DataFrame:
+def _split_titles(rows: DataFrame, key: list[str], common: DataFrame) -> DataFrame:
+    """One row per ``key`` with the artwork titles of its rows: those in ``common`` and the ``rare`` others."""
+    marked = rows.join(common.withColumn("_common", F.lit(True)), "artwork_title", "left")
+    return marked.groupBy(*key).agg(
+        F.array_sort(F.collect_set(F.when(F.col("_common"), F.col("artwork_title")))).alias("common"),
+        F.collect_set(F.when(F.col("_common").isNull(), F.col("artwork_title"))).alias("rare"))
+
+
+def artist_exposure(spark: SparkSession, landing_dir: str, common_from: int = 100) -> DataFrame:
     """Per credited artist name: exhibitions showing one of their works, and the sales of
-    those exhibitions (each sale once per artist)."""
-    credits = read_landing(spark, landing_dir, "artist_artworks").select(
-        "artist_last_name", "artist_first_name", "artwork_title").distinct()
-    shows = read_landing(spark, landing_dir, "exhibition_artworks").select(
-        "exhibition_title", "artwork_title").distinct()
-    exposure = credits.join(shows, "artwork_title").select(
-        "artist_last_name", "artist_first_name", "exhibition_title").distinct()
+    those exhibitions (each sale once per artist).
+
+    Titles such as "Untitled" are credited to many artists and shown in many exhibitions. Artists
+    credited with the same titles of this kind (shown in ``common_from`` exhibitions or more) share the
+    same exhibitions through them, and exhibitions showing the same ones are counted together. Only the
+    other titles are followed from each artist to each exhibition.
+    """
+    artist = ["artist_last_name", "artist_first_name"]
+    credits = read_landing(spark, landing_dir, "artist_artworks").select(*artist, "artwork_title").where(F.col("artwork_title").isNotNull())
+    shows = read_landing(spark, landing_dir, "exhibition_artworks").select("exhibition_title", "artwork_title").distinct()
+    common = shows.groupBy("artwork_title").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= common_from).select("artwork_title")
     per_exhibition = sales(spark, landing_dir).groupBy("exhibition_title").agg(F.count(F.lit(1)).alias("n"))
-    return (exposure.join(per_exhibition, "exhibition_title", "left")
-            .groupBy("artist_last_name", "artist_first_name")
-            .agg(F.count(F.lit(1)).cast("long").alias("n_exhibitions"),
-                 F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_sales")))
+    artists = checkpointed(_split_titles(credits, artist, common))
+    exhibitions = checkpointed(_split_titles(shows, ["exhibition_title"], common).join(per_exhibition, "exhibition_title", "left")
+                               .withColumn("n", F.coalesce("n", F.lit(0))).withColumnRenamed("common", "shown"))
+
+    alike = exhibitions.groupBy("shown").agg(F.count(F.lit(1)).alias("n_exhibitions"), F.sum("n").alias("n_sales"))
+    met = (artists.select("common").distinct().select("common", F.explode("common").alias("title"))
+           .join(alike.select("*", F.explode("shown").alias("title")), "title").drop("title").distinct())
+    through_common = artists.join(met.groupBy("common").agg(F.sum("n_exhibitions").alias("n_exhibitions"), F.sum("n_sales").alias("n_sales")), "common")
+    through_rare = (artists.select(*artist, "common", F.explode("rare").alias("title"))
+                    .join(exhibitions.select("exhibition_title", "shown", "n", F.explode("rare").alias("title")), "title")
+                    .where(~F.arrays_overlap("common", "shown")).select(*artist, "exhibition_title", "n").distinct()
+                    .select(*artist, F.lit(1).alias("n_exhibitions"), F.col("n").alias("n_sales")))
+    return (through_common.select(*artist, "n_exhibitions", "n_sales").union(through_rare).groupBy(*artist)
+            .agg(F.sum("n_exhibitions").cast("long").alias("n_exhibitions"), F.sum("n_sales").cast("long").alias("n_sales")))
 
 
 def restoration_spend_by_exhibition(spark: SparkSession, landing_dir: str) -> DataFrame:

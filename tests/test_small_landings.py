@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from tessera.operators.store import TableStore
-from tessera.plans import access, checks, loading, maintenance
+from tessera.plans import access, checks, loading, maintenance, sales
 
 VISITORS = "email string, first_name string, last_name string, phone string, registered_at timestamp_ntz"
 TYPES = "type_name string, price decimal(12,2), listed_at timestamp_ntz"
@@ -117,3 +117,16 @@ def test_clashes_and_keys_agree_with_a_plain_count(spark, data_dir):
             and (kind == "restoration" or e < other)}
     got = [(r.artwork_id, r.exhibition_id, r.other_kind, r.other_id) for r in checks.artwork_schedule_clashes(spark, folder).collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_artist_exposure_is_the_same_however_common_titles_are_told_apart(spark, landing):
+    credits = [("Lee", "Ann", "Untitled"), ("Lee", "Ann", "Study"), ("Lee", "Ann", "Boat"), ("Ray", None, "Untitled"),
+               ("Ray", None, "Boat"), ("Fox", "Cy", "Lamp"), ("Elm", "Di", "Unseen")]
+    shows = [("A", "Untitled", 1), ("A", "Study", 2), ("B", "Untitled", 1), ("C", "Study", 1), ("D", "Boat", 1), ("A", "Boat", 3), ("D", "Lamp", 2)]
+    sold = [(i, "a@x", "adult", title, "2026-06-01", None, day(1)) for i, title in enumerate("AABCCCD")]
+    folder = landing(artist_artworks=(credits, "artist_last_name string, artist_first_name string, artwork_title string"),
+                     exhibition_artworks=(shows, "exhibition_title string, artwork_title string, display_order int"),
+                     tickets=(sold, TICKETS))
+    for common_from in (1, 2, 3, 100):
+        rows = sales.artist_exposure(spark, folder, common_from).collect()
+        assert sorted(map(tuple, rows), key=str) == [("Fox", "Cy", 1, 1), ("Lee", "Ann", 4, 7), ("Ray", None, 3, 4)]
