@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import parse_iso_date
-from tessera.operators.ids import checkpointed
+from tessera.operators.ids import assign_dense_ids, checkpointed
 from tessera.plans import defaults
 from tessera.plans.gallery import deciding_ticket_rows, restoration_cost
 from tessera.sources.landing import read_landing
@@ -59,19 +59,30 @@ def exhibition_audience_overlap(spark: SparkSession, landing_dir: str) -> DataFr
     """Visitors that two exhibitions share, and their part of all visitors of either.
 
     Visitors who saw the same exhibitions are counted together first, so that pairs are made once for
-    each such set, not for each visitor.
+    each such set, not for each visitor. Exhibitions are numbered by the size of their audience. Each one
+    gets the sets of its visitors as lists of higher numbers and counts them where they arrive, so pairs
+    are never shuffled, and the exhibition that most people saw gathers no lists.
     """
     seen = deciding_ticket_rows(read_landing(spark, landing_dir, "tickets")).where(F.col("visitor_email").isNotNull())
     sets = seen.groupBy("visitor_email").agg(F.array_sort(F.collect_set("exhibition_title")).alias("titles"))
-    sets = checkpointed(sets.groupBy("titles").agg(F.count(F.lit(1)).alias("n")))
+    sets = checkpointed(sets.groupBy("titles").agg(F.count(F.lit(1)).alias("n")).withColumn("set", F.monotonically_increasing_id()))
     audience = sets.select(F.explode("titles").alias("title"), "n").groupBy("title").agg(F.sum("n").alias("n"))
-    pairs = (sets.where(F.size("titles") > 1).select("titles", "n", F.posexplode("titles").alias("at", "title_a"))
-             .select("title_a", "n", F.explode(F.slice("titles", F.col("at") + 2, F.size("titles"))).alias("title_b"))
-             .groupBy("title_a", "title_b").agg(F.sum("n").alias("n_shared")))
-    sized = (pairs.join(audience.select(F.col("title").alias("title_a"), F.col("n").alias("n_a")), "title_a")
-             .join(audience.select(F.col("title").alias("title_b"), F.col("n").alias("n_b")), "title_b"))
-    return sized.select("title_a", "title_b", "n_a", "n_b", "n_shared",
-                        (F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared"))).alias("overlap"))
+    # One row for each exhibition, small enough for every executor.
+    audience = checkpointed(assign_dense_ids(audience, ["n", "title"], "number").withColumn("number", F.col("number").cast("int")))
+    numbers = F.broadcast(audience.select("title", "number"))
+    numbered = (sets.where(F.size("titles") > 1).select("set", "n", F.explode("titles").alias("title")).join(numbers, "title")
+                .groupBy("set", "n").agg(F.array_sort(F.collect_list("number")).alias("numbers")))
+    higher = (numbered.select("n", "numbers", F.posexplode("numbers").alias("at", "a")).where(F.col("at") + 1 < F.size("numbers"))
+              .select("a", "n", F.slice("numbers", F.col("at") + 2, F.size("numbers")).alias("higher")))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = (higher.repartition(partitions, "a").select("a", "n", F.explode("higher").alias("b"))
+             .groupBy("a", "b").agg(F.sum("n").alias("n_shared")))
+    side = lambda key: F.broadcast(audience.select(F.col("number").alias(key), F.struct("title", "n").alias(f"_{key}")))
+    named = pairs.join(side("a"), "a").join(side("b"), "b").select(
+        F.least("_a", "_b").alias("_a"), F.greatest("_a", "_b").alias("_b"), "n_shared")
+    return named.select(F.col("_a.title").alias("title_a"), F.col("_b.title").alias("title_b"), F.col("_a.n").alias("n_a"),
+                        F.col("_b.n").alias("n_b"), "n_shared",
+                        (F.col("n_shared") / (F.col("_a.n") + F.col("_b.n") - F.col("n_shared"))).alias("overlap"))
 
 
 def top_exhibitions_by_visits(spark: SparkSession, landing_dir: str, k: int = defaults.TOP_K) -> DataFrame:

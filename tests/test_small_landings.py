@@ -130,3 +130,15 @@ def test_artist_exposure_is_the_same_however_common_titles_are_told_apart(spark,
     for common_from in (1, 2, 3, 100):
         rows = sales.artist_exposure(spark, folder, common_from).collect()
         assert sorted(map(tuple, rows), key=str) == [("Fox", "Cy", 1, 1), ("Lee", "Ann", 4, 7), ("Ray", None, 3, 4)]
+
+
+def test_shared_audiences_are_counted_without_shuffling_pairs(spark, landing):
+    # Each of 40 visitors saw 60 exhibitions, no two the same ones: 70,800 pairs.
+    sold = [(v * 100 + i, f"v{v}@x", "adult", f"E{v + i:03d}", "2026-06-01", None, day(1)) for v in range(40) for i in range(60)]
+    overlap = sales.exhibition_audience_overlap(spark, landing(tickets=(sold, TICKETS)))
+    # No exchange stands between the making of pairs and their count.
+    plan = overlap._jdf.queryExecution().executedPlan().toString()
+    between = plan[plan.index("sum(n"):plan.rindex("Generate explode(higher")]
+    assert "HashAggregate" in between and "Exchange" not in between
+    shared = {(r.title_a, r.title_b): (r.n_a, r.n_b, r.n_shared) for r in overlap.collect()}
+    assert shared[("E039", "E040")] == (40, 40, 40) and shared[("E000", "E059")] == (1, 40, 1) and ("E000", "E060") not in shared
