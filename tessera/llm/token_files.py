@@ -94,9 +94,10 @@ def write_token_files(docs: DataFrame, path: str, id_column: str = "doc_id", tex
             return pa.RecordBatch.from_pylist([row], schema=FRAMES)
 
         for batch in batches:
-            for doc, text in zip(batch["doc"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = encoder.encode(text or "") + end
-                doc_ids.append(doc)
+            # One text at a time becomes a Python string.
+            for doc, text in zip(batch["doc"], batch["text"], strict=True):
+                ids = encoder.encode(text.as_py() or "") + end
+                doc_ids.append(doc.as_py())
                 coded.append(ids)
                 size += len(ids) // 4
                 if size >= frame_ids:
@@ -117,7 +118,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for at in range(len(batch)):
+                [row] = batch.slice(at, 1).to_pylist()
                 sizes = np.array(row["sizes"])
                 yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), pa.array(row["before"] + np.cumsum(sizes) - sizes), list_of(pa.int32(), range_coder.decode(row["data"]), sizes)], ["doc_id", "start", "token_ids"])
 
@@ -136,7 +138,7 @@ def crc_of(ids: Column) -> Column:
 
     @F.arrow_udf("long")
     def sums(lists: pa.Array) -> pa.Array:
-        values = lists.flatten().to_numpy(zero_copy_only=False).astype("<u4")
+        values = lists.flatten().to_numpy(zero_copy_only=False).astype("<i4", copy=False).view("<u4")
         at = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False)))).astype(int)
         return pa.array([zlib.crc32(values[a:b]) for a, b in zip(at, at[1:])], pa.int64())
 
