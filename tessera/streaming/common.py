stream_ticket_ingest: read each micro-batch straight from its files

Symptom: every micro-batch was first copied into memory with all columns and then read once from there; the checked sales were held with all landing columns and lookup counts too.
Evidence: over 2,334,615 ticket rows in 7 batches, building that copy was the first stage of each batch, with about 2.4 CPU seconds of the 15 that a batch took.
Fix: batches are handed on as they are read, and a job that uses one several times (daily visits) keeps it itself. Of checked sales only the columns that are stored are kept, so fewer columns are shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2042 -> 1882 s, shuffle 7.30 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 11.99 -> 7.54 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 6492 -> 5634 s, shuffle 56.24 -> 52.83 GB, spill 0.21 -> 0.00 GB, read 65.57 -> 43.57 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 873 -> 671 MB; with hot keys, at 1 GB of input CPU 1733 -> 1733 s, shuffle 7.17 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 11.71 -> 7.47 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,7 +28,8 @@ def run_exactly_once(stream: DataFrame, store: TableStore, name: str, checkpoint
 
     ``handle(batch, store)`` returns (tables, append, meta, cached): the tables to publish,
     committed together with the batch id of this checkpoint, and the DataFrames it
-    persisted, released once the commit is written.
+    persisted, released once the commit is written. Each use of ``batch`` reads its files
+    again, so a handler persists what it uses more than once.
     """
     key = f"{name}_batch {checkpoint}"  # a new checkpoint counts its batches from 0 again
 
@@ -37,7 +37,6 @@ def run_exactly_once(stream: DataFrame, store: TableStore, name: str, checkpoint
         done = store.meta(key)
         if done is not None and batch_id <= done:
             return
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         cached: list[DataFrame] = []
         try:
             tables, append, meta, cached = handle(batch, store)
@@ -45,7 +44,6 @@ def run_exactly_once(stream: DataFrame, store: TableStore, name: str, checkpoint
         finally:
             for df in cached:
                 df.unpersist()
-            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -23,6 +23,8 @@ from tessera.plans.gallery import deciding_ticket_rows, resolve_tickets, ticket_
 from tessera.streaming.common import file_stream, run_exactly_once
 
 SEEN_SCHEMA = "ticket_ref bigint"
+# Columns of the accepted sales.
+SALE_COLUMNS = ("ticket_ref", "visitor_id", "ticket_type_id", "exhibition_id", "purchase_date", "visit_date")
 
 
 def _unseen(batch: DataFrame, store: TableStore, seen_table: str) -> DataFrame:
@@ -39,10 +41,9 @@ def ingest_ticket_stream(spark: SparkSession, feed_dir: str, schema: StructType,
 
     def handle(batch: DataFrame, st: TableStore):
         fresh = _unseen(batch, st, "stream_seen_refs")
-        checked = resolve_tickets(fresh, visitors, ticket_types, exhibitions).withColumn(
-            "rules", broken_rules(rules)).persist()
-        good = ticket_output(checked.where(F.size("rules") == 0), now).select(
-            "ticket_ref", "visitor_id", "ticket_type_id", "exhibition_id", "purchase_date", "visit_date")
+        resolved = resolve_tickets(fresh, visitors, ticket_types, exhibitions)
+        checked = ticket_output(resolved, now).select(*SALE_COLUMNS, "received_at", broken_rules(rules).alias("rules")).persist()
+        good = checked.where(F.size("rules") == 0).select(*SALE_COLUMNS)
         bad = checked.where(F.size("rules") > 0).select("ticket_ref", "received_at", "rules")
         tables = {"stream_tickets": good, "stream_quarantine": bad,
                   "stream_seen_refs": checked.select("ticket_ref")}
@@ -113,7 +114,7 @@ def stream_visits(spark: SparkSession, feed_dir: str, schema: StructType, store:
     def handle(batch: DataFrame, st: TableStore):
         carried = st.meta("visits_max_purchase_ts")
         carried_ts = dt.datetime.fromisoformat(carried) if carried else None
-        timed = batch.where(F.col("purchase_ts").isNotNull())
+        timed = batch.where(F.col("purchase_ts").isNotNull()).persist()
         with_prior = _prior_max(timed, carried_ts)
         admitted = with_prior.where(F.col("_prior").isNull() | (
             F.col("purchase_ts") >= F.timestamp_add("MICROSECOND", F.lit(-late_micros), F.col("_prior"))))
@@ -127,7 +128,7 @@ def stream_visits(spark: SparkSession, feed_dir: str, schema: StructType, store:
         top = max([x for x in (carried_ts, new_max) if x is not None], default=None)
         meta = {"visits_max_purchase_ts": top.isoformat()} if top is not None else {}
         return ({"visit_counts": merged, "visits_seen_refs": fresh.select("ticket_ref")},
-                ("visits_seen_refs",), meta, [fresh])
+                ("visits_seen_refs",), meta, [fresh, timed])
 
     run_exactly_once(file_stream(spark, feed_dir, schema, files_per_batch), store, "visits", checkpoint, handle)
     return store.read_or_empty("visit_counts", spark.createDataFrame([], counts_schema).schema)

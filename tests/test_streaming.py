@@ -10,6 +10,7 @@ from tessera.plans import access, defaults, sales
 from tessera.plans.gallery import Gallery
 from tessera.session import shared_dir
 from tessera.streaming.access import audit_log_stream
+from tessera.streaming.common import file_stream, run_exactly_once
 from tessera.streaming.tickets import ingest_ticket_stream, stream_revenue, stream_visits
 from tests.helpers import rows_of_spark
 
@@ -105,3 +106,49 @@ def test_prior_max_ranges_equal_one_range(spark):
     many = {r.id: r._prior for r in _prior_max(df, None, partitions=15).collect()}
     brute = {i: max((p for (_, rr, p) in rows if rr < r), default=None) for (i, r, _) in rows}
     assert one == brute and many == brute
+
+
+TICKETS = ("ticket_ref bigint, visitor_email string, type_name string, exhibition_title string, visit_date string, "
+           "purchase_ts timestamp_ntz, received_at timestamp_ntz")
+
+
+def write_feed(spark, *files):
+    """A feed of made-up sales, given as one list of rows for each file."""
+    feed = f"{shared_dir(spark)}/test-feeds/made-up-{uuid.uuid4().hex[:8]}"
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, TICKETS).coalesce(1).write.parquet(f"{feed}/part-{i:03d}")
+    return f"{feed}/*", spark.createDataFrame([], TICKETS).schema
+
+
+def test_ingest_of_null_ambiguous_and_repeated_keys(spark):
+    t = [dt.datetime(2026, 5, 1, hour) for hour in range(9)]
+    # made-up sales: a missing address, one that two visitors share, and sales that are sent again
+    feed, schema = write_feed(
+        spark,
+        [(1, "a@x", "adult", "Light", "2026-05-02", None, t[1]), (1, "a@x", "adult", "Light", "2026-05-02", None, t[1]),
+         (2, None, "adult", "Light", "2026-05-02", t[0], t[2]), (3, "two@x", None, "light", None, t[0], t[3])],
+        [(1, "b@x", "adult", "Light", "2026-06-02", t[0], t[4]), (2, "a@x", "adult", "Light", "2026-05-02", t[0], t[5]),
+         (4, "b@x", "adult", "Light", "2025-12-31", t[0], t[6]), (5, "b@x", "adult", "Light", "2026-05-03", t[0], t[7])])
+    visitors = spark.createDataFrame([(1, "a@x"), (2, "b@x"), (3, "two@x"), (4, "two@x"), (5, None)], "visitor_id long, email string")
+    types = spark.createDataFrame([(1, "adult")], "ticket_type_id long, type_name string")
+    shows = spark.createDataFrame([(7, "Light")], "exhibition_id long, title string")
+    store = TableStore.fresh(spark, "test-odd-keys")
+    got = ingest_ticket_stream(spark, feed, schema, visitors, types, shows, store, f"{store.root}/_ckpt")
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (1, 1, 1, 7, defaults.NOW, dt.date(2026, 5, 2)), (5, 2, 1, 7, t[0], dt.date(2026, 5, 3))]
+    assert sorted((r.ticket_ref, r.received_at, r.rules) for r in store.read("stream_quarantine").collect()) == [
+        (2, t[2], ["visitor_unresolved"]),
+        (3, t[3], ["exhibition_unresolved", "type_unresolved", "visit_date_invalid", "visitor_ambiguous"]),
+        (4, t[6], ["visit_date_too_early"])]
+
+
+def test_batches_are_not_held_in_memory_before_they_are_read(spark):
+    feed, schema = write_feed(spark, [(1, "a@x", "adult", "Light", "2026-05-02", None, dt.datetime(2026, 5, 1))])
+    store, held = TableStore.fresh(spark, "test-batches"), []
+
+    def handle(batch, st):
+        held.append(batch.storageLevel.useMemory)
+        return {"refs": batch.select("ticket_ref")}, ("refs",), {}, []
+
+    run_exactly_once(file_stream(spark, feed, schema), store, "refs", f"{store.root}/_ckpt", handle)
+    assert held == [False] and store.read("refs").count() == 1
