@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tessera.operators.ids import in_ranges
 from tessera.operators.rules import broken_rules
-from tessera.operators.store import TableStore
+from tessera.operators.store import Staged, TableStore
 from tessera.plans import defaults
 from tessera.plans.gallery import deciding_ticket_rows, resolve_tickets, ticket_output, ticket_rules
 from tessera.streaming.common import file_stream, run_exactly_once
@@ -100,6 +100,21 @@ def _prior_max(batch: DataFrame, carried, partitions: int | None = None) -> Data
     return batch.join(prior, "received_at")
 
 
+def _open_counts(store: TableStore, earliest: dt.datetime | None, schema: str) -> tuple[DataFrame, list[Staged]]:
+    """The visit counts that sales from ``earliest`` on can change, and the file sets of the settled ones.
+
+    Each batch writes the days that later batches can still reach as a file set of their own. If that set is
+    gone (the table was compacted) or ``earliest`` lies before it (a longer lateness), all counts are open.
+    """
+    counts = store.read_or_empty("visit_counts", store.spark.createDataFrame([], schema).schema)
+    last = store.meta("visits_open_counts")
+    sets = store.file_sets("visit_counts") if store.exists("visit_counts") else []
+    if not last or last["path"] not in sets or earliest.date() < dt.date.fromisoformat(last["day"]):
+        return counts, []
+    settled = [Staged(path, counts.schema) for path in sets if path != last["path"]]
+    return counts.where(F.col("purchase_day") >= F.lit(dt.date.fromisoformat(last["day"]))), settled
+
+
 def stream_visits(spark: SparkSession, feed_dir: str, schema: StructType, store: TableStore, checkpoint: str,
                   lateness: dt.timedelta = defaults.STREAM_LATENESS, files_per_batch: int = 1) -> DataFrame:
     """Sales per exhibition and purchase day with late rows admitted within ``lateness``.
@@ -118,16 +133,21 @@ def stream_visits(spark: SparkSession, feed_dir: str, schema: StructType, store:
         with_prior = _prior_max(timed, carried_ts)
         admitted = with_prior.where(F.col("_prior").isNull() | (
             F.col("purchase_ts") >= F.timestamp_add("MICROSECOND", F.lit(-late_micros), F.col("_prior"))))
-        fresh = _unseen(admitted.drop("_prior"), st, "visits_seen_refs").persist()
-        part = fresh.groupBy("exhibition_title", F.to_date("purchase_ts").alias("purchase_day")).agg(
-            F.count(F.lit(1)).cast("long").alias("n_sales"))
-        old = st.read_or_empty("visit_counts", spark.createDataFrame([], counts_schema).schema)
-        merged = old.unionByName(part).groupBy("exhibition_title", "purchase_day").agg(
-            F.sum("n_sales").cast("long").alias("n_sales"))
+        fresh = _unseen(admitted.drop("_prior"), st, "visits_seen_refs").select(
+            "ticket_ref", "exhibition_title", F.to_date("purchase_ts").alias("purchase_day")).persist()
+        part = fresh.groupBy("exhibition_title", "purchase_day").agg(F.count(F.lit(1)).cast("long").alias("n_sales"))
         new_max = timed.agg(F.max("purchase_ts")).first()[0]
         top = max([x for x in (carried_ts, new_max) if x is not None], default=None)
+        open_from = (top - lateness).date() if top is not None else dt.date.min
+
+        old, settled = _open_counts(st, carried_ts - lateness if carried_ts else None, counts_schema)
+        merged = old.unionByName(part).groupBy("exhibition_title", "purchase_day").agg(
+            F.sum("n_sales").cast("long").alias("n_sales"))
+        is_open = (F.col("purchase_day") >= F.lit(open_from)).cast("int")
+        written = st.stage_parts("visit_counts", merged.withColumn("_open", is_open), "_open")
         meta = {"visits_max_purchase_ts": top.isoformat()} if top is not None else {}
-        return ({"visit_counts": merged, "visits_seen_refs": fresh.select("ticket_ref")},
+        meta["visits_open_counts"] = {"day": open_from.isoformat(), "path": written[1].path if 1 in written else None}
+        return ({"visit_counts": [*settled, *written.values()] or merged.schema, "visits_seen_refs": fresh.select("ticket_ref")},
                 ("visits_seen_refs",), meta, [fresh, timed])
 
     run_exactly_once(file_stream(spark, feed_dir, schema, files_per_batch), store, "visits", checkpoint, handle)

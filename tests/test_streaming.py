@@ -152,3 +152,30 @@ def test_batches_are_not_held_in_memory_before_they_are_read(spark):
 
     run_exactly_once(file_stream(spark, feed, schema), store, "refs", f"{store.root}/_ckpt", handle)
     assert held == [False] and store.read("refs").count() == 1
+
+
+def test_settled_visit_counts_stay_in_their_files(spark):
+    def sale(ref, title, bought, received):
+        return ref, "a@x", "adult", title, "2026-06-30", dt.datetime(2026, 5, *bought), dt.datetime(2026, 5, *received)
+
+    # made-up sales over three weeks: one without a title, one late but admitted, one too late, one sent again
+    feed, schema = write_feed(
+        spark, [sale(1, "Light", (1, 9), (1, 9)), sale(2, None, (3, 9), (3, 9)), sale(3, "Light", (3, 9), (3, 10))],
+        [sale(4, "Light", (2, 12), (10, 9)), sale(5, "Light", (10, 9), (10, 10)), sale(3, "Light", (10, 9), (10, 11))],
+        [sale(6, "Light", (1, 9), (20, 9)), sale(7, "Light", (10, 9), (20, 10)), sale(8, "Light", (20, 9), (20, 11))])
+    store = TableStore.fresh(spark, "test-settled")
+    got = stream_visits(spark, feed, schema, store, f"{store.root}/_ckpt")
+    day = lambda n: dt.date(2026, 5, n)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(
+        [("Light", day(1), 1), (None, day(3), 1), ("Light", day(3), 1), ("Light", day(2), 1), ("Light", day(10), 2), ("Light", day(20), 1)], key=repr)
+    first, last = store.file_sets("visit_counts", 1), store.file_sets("visit_counts", 3)
+    assert set(first) & set(last), "the count of 1 May was written again"
+
+    # a longer lateness reaches settled days again, and a compacted table has no settled files
+    more, _ = write_feed(spark, [sale(9, "Light", (1, 12), (20, 12))])
+    got = stream_visits(spark, more, schema, store, f"{store.root}/_ckpt2", lateness=dt.timedelta(days=30))
+    assert got.where("purchase_day = '2026-05-01'").collect()[0].n_sales == 2 and got.count() == 6
+    store.compact("visit_counts")
+    more, _ = write_feed(spark, [sale(10, "Light", (20, 9), (20, 13))])
+    got = stream_visits(spark, more, schema, store, f"{store.root}/_ckpt3")
+    assert got.where("purchase_day = '2026-05-20'").collect()[0].n_sales == 2 and got.count() == 6
