stream_quarantine: index the keys of visitors, types and exhibitions once

Symptom: every micro-batch grouped all visitors, ticket types and exhibitions anew to look up the keys of its sales.
Evidence: over 2,334,615 ticket rows in 7 batches, 303,000 visitors were read, joined with their ids and grouped 7 times.
Fix: the keys are counted once before the stream starts and written to the checkpoint folder; each batch joins with that. As the join now reads plain rows on both sides, Spark can also split a visitor with very many sales.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1600 -> 1194 s, shuffle 7.30 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 11.46 -> 7.01 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 5022 -> 4066 s, shuffle 56.24 -> 52.83 GB, spill 0.21 -> 0.00 GB, read 62.70 -> 40.70 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 873 -> 671 MB; with hot keys, at 1 GB of input CPU 1473 -> 1254 s, shuffle 7.17 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 11.19 -> 6.95 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -9,6 +9,7 @@ whether the key missed, matched once or was ambiguous.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,14 @@ def key_index(parent: DataFrame, parent_keys: list[str], parent_id: str) -> Data
             .select(*parent_keys, F.col("_n"), F.when(F.col("_n") == 1, F.col("_id")).alias("_id")))
 
 
-def resolve_key(rows: DataFrame, parent: DataFrame, on: Mapping[str, str], parent_id: str,
+@dataclass(frozen=True)
+class Indexed:
+    """A parent given by its stored :func:`key_index`, for callers that look up one batch of rows after another."""
+
+    index: DataFrame
+
+
+def resolve_key(rows: DataFrame, parent: DataFrame | Indexed, on: Mapping[str, str], parent_id: str,
                 out_id: str, out_matches: str | None = None) -> DataFrame:
     """Left-join ``rows`` to ``parent`` on ``on`` (row column -> parent column), exact text.
 
@@ -36,7 +44,7 @@ def resolve_key(rows: DataFrame, parent: DataFrame, on: Mapping[str, str], paren
     the skew-join rule.
     """
     out_matches = out_matches or f"{out_id}_matches"
-    index = key_index(parent, list(on.values()), parent_id)
+    index = parent.index if isinstance(parent, Indexed) else key_index(parent, list(on.values()), parent_id)
     renamed = index.select(*[F.col(p).alias(f"_key_{i}") for i, p in enumerate(on.values())],
                            F.col("_n").alias(out_matches), F.col("_id").alias(out_id))
     cond = None

@@ -22,7 +22,7 @@ from tessera.functions import fit_to_limit, over_limit, parse_decimal_text, pars
 from tessera.functions.money import is_number_text
 from tessera.operators.dedupe import first_per_key
 from tessera.operators.ids import assign_dense_ids, checkpointed
-from tessera.operators.lookup import resolve_key
+from tessera.operators.lookup import Indexed, key_index, resolve_key
 from tessera.operators.rules import Rule, count_violations, observe_violations, repeated_key_rows
 from tessera.operators.store import TableStore
 from tessera.sources.landing import read_landing
@@ -225,8 +225,14 @@ def restorations_batch(restorations: DataFrame, artworks: DataFrame) -> Batch:
     return Batch("restorations", resolved, rules, as_stored=lambda rows: rows.withColumn("cost", F.col("_cost")))
 
 
-def resolve_tickets(tickets: DataFrame, visitors: DataFrame, ticket_types: DataFrame,
-                    exhibitions: DataFrame) -> DataFrame:
+def indexed_ticket_parents(visitors: DataFrame, ticket_types: DataFrame, exhibitions: DataFrame) -> list[Indexed]:
+    """The parents of tickets for :func:`resolve_tickets`, their keys counted once and written to the checkpoint folder."""
+    keys = ((visitors, "email", "visitor_id"), (ticket_types, "type_name", "ticket_type_id"), (exhibitions, "title", "exhibition_id"))
+    return [Indexed(checkpointed(key_index(parent, [key], parent_id))) for parent, key, parent_id in keys]
+
+
+def resolve_tickets(tickets: DataFrame, visitors: DataFrame | Indexed, ticket_types: DataFrame | Indexed,
+                    exhibitions: DataFrame | Indexed) -> DataFrame:
     """Landing ticket rows with the three natural keys resolved and the visit date parsed."""
     r = resolve_key(tickets, visitors, {"visitor_email": "email"}, "visitor_id", "visitor_id", "_visitor_n")
     r = resolve_key(r, ticket_types, {"type_name": "type_name"}, "ticket_type_id", "ticket_type_id", "_type_n")

@@ -19,7 +19,9 @@ from tessera.operators.ids import in_ranges
 from tessera.operators.rules import broken_rules
 from tessera.operators.store import Staged, TableStore
 from tessera.plans import defaults
-from tessera.plans.gallery import deciding_ticket_rows, resolve_tickets, ticket_output, ticket_rules
+from tessera.plans.gallery import (
+    deciding_ticket_rows, indexed_ticket_parents, resolve_tickets, ticket_output, ticket_rules,
+)
 from tessera.streaming.common import file_stream, run_exactly_once
 
 SEEN_SCHEMA = "ticket_ref bigint"
@@ -38,10 +40,12 @@ def ingest_ticket_stream(spark: SparkSession, feed_dir: str, schema: StructType,
     """Deduplicate, resolve and check streamed sales; passing sales go to
     ``stream_tickets``, failing deciding rows to ``stream_quarantine`` with rule names."""
     rules = ticket_rules()
+    # The parents stay as they are while the stream runs.
+    parents = indexed_ticket_parents(visitors, ticket_types, exhibitions)
 
     def handle(batch: DataFrame, st: TableStore):
         fresh = _unseen(batch, st, "stream_seen_refs")
-        resolved = resolve_tickets(fresh, visitors, ticket_types, exhibitions)
+        resolved = resolve_tickets(fresh, *parents)
         checked = ticket_output(resolved, now).select(*SALE_COLUMNS, "received_at", broken_rules(rules).alias("rules")).persist()
         good = checked.where(F.size("rules") == 0).select(*SALE_COLUMNS)
         bad = checked.where(F.size("rules") > 0).select("ticket_ref", "received_at", "rules")

@@ -154,6 +154,24 @@ def test_batches_are_not_held_in_memory_before_they_are_read(spark):
     assert held == [False] and store.read("refs").count() == 1
 
 
+def test_parents_are_read_once_for_all_batches(spark):
+    sale = lambda i: (i, "a@x", "adult", "Light", "2026-05-02", None, dt.datetime(2026, 5, 1, i))
+    feed, schema = write_feed(spark, [sale(1)], [sale(2)], [sale(3)])
+    types = spark.createDataFrame([(1, "adult")], "ticket_type_id long, type_name string")
+    shows = spark.createDataFrame([(7, "Light")], "exhibition_id long, title string")
+
+    def rows_computed(files_per_batch):
+        read = spark.sparkContext.accumulator(0)
+        rows = spark.sparkContext.parallelize([(1, "a@x"), (2, "b@x")], 1).map(lambda row: (read.add(1), row)[1])
+        store = TableStore.fresh(spark, "test-parents")
+        got = ingest_ticket_stream(spark, feed, schema, spark.createDataFrame(rows, "visitor_id long, email string"), types, shows,
+                                   store, f"{store.root}/_ckpt", files_per_batch=files_per_batch)
+        assert sorted((r.ticket_ref, r.visitor_id) for r in got.collect()) == [(1, 1), (2, 1), (3, 1)]
+        return read.value
+
+    assert rows_computed(files_per_batch=1) == rows_computed(files_per_batch=3)
+
+
 def test_settled_visit_counts_stay_in_their_files(spark):
     def sale(ref, title, bought, received):
         return ref, "a@x", "adult", title, "2026-06-30", dt.datetime(2026, 5, *bought), dt.datetime(2026, 5, *received)
